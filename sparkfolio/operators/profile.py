@@ -6,7 +6,6 @@ possible: one aggregate for all columns instead of one job per column.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -242,42 +241,3 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, by: Sequence
     return spine.join(counts, [*keys, "bin"], "left").select(
         *by, F.col("bin").cast("int").alias("bin"), "low", "high", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
-
-
-def chi2_sf(x: float, dof: float) -> float:
-    """Upper tail of the chi-square distribution, via the regularised incomplete gamma function."""
-    if x is None or dof is None or dof <= 0 or x != x:
-        return None
-    if x <= 0:
-        return 1.0
-    a, z = dof / 2.0, x / 2.0
-    if z < a + 1:
-        term = total = 1.0 / a
-        k = a
-        for _ in range(10_000):
-            k += 1
-            term *= z / k
-            total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        lower = total * math.exp(-z + a * math.log(z) - math.lgamma(a))
-        return max(0.0, 1.0 - lower)
-    # continued fraction (modified Lentz) for the upper tail
-    tiny = 1e-300
-    b = z + 1 - a
-    c = 1 / tiny
-    d = 1 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return math.exp(-z + a * math.log(z) - math.lgamma(a)) * h
