@@ -9,16 +9,43 @@ constants) is a handful of numbers folded into the plan as literals.
 from __future__ import annotations
 
 import math
+import random
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.scalar import digits_as_number
 from sparkfolio.operators.clean import iqr_fences, mode_values
-from sparkfolio.operators.features import bin_by_edges, equal_width_edges, label_encode
+from sparkfolio.operators.features import (
+    bin_by_edges,
+    equal_width_edges,
+    label_encode,
+    one_hot_levels,
+    standard_scale,
+    standard_scale_fit,
+)
 from sparkfolio.operators.metrics import classification_report, confusion_matrix
+from sparkfolio.operators.models import (
+    KnnSpec,
+    assemble,
+    cv_accuracy,
+    decision_tree,
+    gradient_boosting,
+    knn_predict,
+    linear_svc,
+    logistic,
+    random_forest,
+    samme_stumps,
+    stratified_folds,
+)
 from sparkfolio.operators.profile import describe_categorical, describe_numeric, long_values, shape_stats
-from sparkfolio.session import new_output_dir
+from sparkfolio.session import new_output_dir, reliable_checkpoint, shared_dir
+from sparkfolio.sources.store import save_model
 from sparkfolio.sources.tables import read_table
 
 NUMERIC_COLUMNS = ["applicant_income", "coapplicant_income", "loan_amount", "loan_amount_term", "credit_history"]
@@ -267,3 +294,223 @@ UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
                  sum(f1 * support) / sum(support), sum(support)::BIGINT FROM f
 """
+
+
+# --------------------------------------------------------------------------- model jobs
+
+LABEL = "loan_status"
+GRID = ("applicant_income", "loan_amount")
+FOREST = {"trees": 270, "max_depth": 5, "min_leaf": 5}
+# Random-search space for the forest (square-root feature sampling throughout).
+SEARCH_SPACE = {
+    "trees": list(range(10, 1000, 10)),
+    "max_depth": [None, 3, 5, 10, 20, 30],
+    "min_split": [2, 5, 20, 50, 100],
+    "min_leaf": [1, 2, 5, 10],
+}
+SEARCH_DRAWS = 20
+SEARCH_SEED = 42
+MODEL_ROOT = "models/loan_approval"
+
+
+def model_frame(spark: SparkSession, root: str):
+    """(encoded rows with ``holdout`` flag and standardised amounts, scaling constants)."""
+    coded = encode_applications(clean_applications(_loans(spark, root))).withColumn("holdout", is_holdout())
+    params = standard_scale_fit(coded.where(~F.col("holdout")), SCALED)
+    return standard_scale(coded, params), params
+
+
+def _status(code) -> F.Column:
+    return F.when(code == 1, F.lit("Y")).otherwise(F.lit("N"))
+
+
+def _knn_spec() -> KnnSpec:
+    return KnnSpec(features=FEATURES, grid=GRID, key="loan_id", label=LABEL, k=3)
+
+
+def _knn_job(spark: SparkSession, root: str, exact: bool) -> DataFrame:
+    scaled, _ = model_frame(spark, root)
+    train, hold = scaled.where(~F.col("holdout")), scaled.where(F.col("holdout"))
+    pred = knn_predict(train, hold, _knn_spec(), exact=exact)
+    return hold.join(pred, "loan_id", "left").select(
+        "loan_id", _status(F.col(LABEL)).alias("actual"), _status(F.col("predicted")).alias("predicted")
+    )
+
+
+def loan_knn_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Exact three-nearest-neighbour vote for each holdout application."""
+    return _knn_job(spark, root, exact=True)
+
+
+def loan_knn_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Three-nearest-neighbour vote over the candidates of one grid ring (widened only when short)."""
+    return _knn_job(spark, root, exact=False)
+
+
+def loan_boosted_stumps(spark: SparkSession, root: str) -> DataFrame:
+    """Per boosting round: the stump's weighted error and the ensemble's holdout accuracy."""
+    scaled, _ = model_frame(spark, root)
+    data = assemble(scaled, FEATURES).withColumn(LABEL, F.col(LABEL).cast("double"))
+    history = samme_stumps(data.where(~F.col("holdout")), data.where(F.col("holdout")), LABEL, rounds=40)
+    return spark.createDataFrame(
+        [(h["round"], h["stump_error"], h["holdout_accuracy"]) for h in history],
+        "round int, stump_error double, holdout_accuracy double",
+    )
+
+
+def _family_fitters(n_train: int) -> dict:
+    """family -> fit_predict(train, test) giving ``predicted`` as a label code."""
+
+    def mllib(est):
+        def run(tr, te):
+            model = est.setLabelCol(LABEL).setFeaturesCol("features").fit(tr)
+            return model.transform(te).withColumn("predicted", F.col("prediction"))
+        return run
+
+    def knn(tr, te):
+        pred = knn_predict(tr, te, _knn_spec(), exact=True)
+        return te.join(pred, "loan_id").withColumn("predicted", F.col("predicted").cast("double"))
+
+    def stumps(tr, te):
+        hist = samme_stumps(tr, te, LABEL, rounds=40, track_rounds=False)
+        return hist[-1]["predictions"] if hist else te.withColumn("predicted", F.lit(0.0))
+
+    return {
+        "logistic_regression": mllib(logistic(n_train)),
+        "linear_svc": mllib(linear_svc(n_train)),
+        "decision_tree": mllib(decision_tree()),
+        "random_forest": mllib(random_forest(100)),
+        "gradient_boosting": mllib(gradient_boosting()),
+        "knn_3": knn,
+        "boosted_stumps": stumps,
+    }
+
+
+def _prepared(spark: SparkSession, root: str):
+    scaled, params = model_frame(spark, root)
+    data = assemble(scaled, FEATURES).withColumn(LABEL, F.col(LABEL).cast("double"))
+    train = reliable_checkpoint(stratified_folds(data.where(~F.col("holdout")), LABEL, "loan_id"))
+    hold = reliable_checkpoint(data.where(F.col("holdout")))
+    return train, hold, params
+
+
+def _accuracy(pred: DataFrame) -> float:
+    return pred.agg(F.avg((F.col("predicted") == F.col(LABEL)).cast("double"))).first()[0] or 0.0
+
+
+def loan_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold accuracy (mean and deviation), train and holdout accuracy of seven families."""
+    train, hold, _ = _prepared(spark, root)
+    n_train = train.count()
+    rows = []
+    for family, run in _family_fitters(n_train).items():
+        folds = cv_accuracy(run, train, LABEL, 5)
+        mean = sum(folds) / len(folds)
+        sd = math.sqrt(sum((a - mean) ** 2 for a in folds) / (len(folds) - 1))
+        rows.append((family, mean, sd, _accuracy(run(train, train)), _accuracy(run(train, hold))))
+    return spark.createDataFrame(rows, "family string, cv_accuracy double, cv_std double, train_accuracy double, holdout_accuracy double")
+
+
+def search_draws(n: int = SEARCH_DRAWS, seed: int = SEARCH_SEED) -> list[dict]:
+    """``n`` distinct seeded draws from the forest search space."""
+    rng = random.Random(seed)
+    seen, draws = set(), []
+    while len(draws) < n:
+        d = {k: rng.choice(v) for k, v in SEARCH_SPACE.items()}
+        key = tuple(d.values())
+        if key not in seen:
+            seen.add(key)
+            draws.append(d)
+    return draws
+
+
+def loan_random_search(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold accuracy of 20 seeded forest settings; the best (ties: first draw) is flagged.
+
+    Folds are fitted through ``CrossValidator`` with parallel model fitting. The split minimum
+    is recorded with each draw; MLlib trees have no split-size limit, only the leaf minimum.
+    """
+    train, _, _ = _prepared(spark, root)
+    rows = []
+    for i, d in enumerate(search_draws(), start=1):
+        rf = random_forest(d["trees"], d["max_depth"], d["min_leaf"]).setLabelCol(LABEL).setFeaturesCol("features")
+        cv = CrossValidator(estimator=rf, estimatorParamMaps=[{}], evaluator=MulticlassClassificationEvaluator(
+            labelCol=LABEL, metricName="accuracy"), foldCol="fold", parallelism=4, numFolds=5)
+        acc = cv.fit(train).avgMetrics[0]
+        rows.append((i, d["trees"], d["max_depth"] if d["max_depth"] is not None else -1, d["min_split"], d["min_leaf"], float(acc)))
+    best = max(rows, key=lambda r: (r[5], -r[0]))[0]
+    return spark.createDataFrame(
+        [r + (r[0] == best,) for r in rows],
+        "draw int, trees int, max_depth int, min_split int, min_leaf int, cv_accuracy double, is_best boolean",
+    )
+
+
+def approval_pipeline(train_raw: DataFrame, levels: dict, params: dict, modes: dict) -> Pipeline:
+    """Raw application -> mode fill, '3+' fix, category codes, standardised amounts -> forest."""
+    def code(c, fill=None):
+        src = f"coalesce({c}, '{fill}')" if fill is not None else c
+        return "CASE " + " ".join(f"WHEN {src} = '{v}' THEN {i}" for i, v in enumerate(levels[c])) + " END"
+
+    exprs = [f"{code(c)} AS {c}_c" for c in ["gender", "married", "education", "property_area"]]
+    exprs.append(f"{code('self_employed', modes.get('self_employed'))} AS self_employed_c")
+    exprs.append("CAST(CASE WHEN dependents = '3+' THEN '4' ELSE dependents END AS INT) AS dependents_c")
+    exprs.append(f"coalesce(credit_history, {float(modes.get('credit_history') or 0.0)}) AS credit_history_c")
+    for c in SCALED:
+        m, s = params[c]
+        exprs.append(f"(({c} - {m!r}) / {s!r}) AS {c}_z" if s else f"0.0 AS {c}_z")
+    prep = SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
+    cols = ["gender_c", "married_c", "dependents_c", "education_c", "self_employed_c", "applicant_income_z",
+            "coapplicant_income_z", "loan_amount_z", "loan_amount_term_z", "credit_history_c", "property_area_c"]
+    vec = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
+    rf = random_forest(FOREST["trees"], FOREST["max_depth"], FOREST["min_leaf"]).setLabelCol("label").setFeaturesCol("features")
+    return Pipeline(stages=[prep, vec, rf])
+
+
+def fit_approval_model(spark: SparkSession, root: str):
+    """Fit the final forest pipeline on cleaned training rows; returns (model, saved path, cleaned rows)."""
+    raw = _loans(spark, root)
+    cleaned = clean_applications(raw).withColumn("holdout", is_holdout())
+    kept = raw.distinct().dropna(subset=REQUIRED)
+    modes = mode_values(kept, MODE_FILLED)
+    train = cleaned.where(~F.col("holdout"))
+    levels = one_hot_levels(cleaned, ENCODED)
+    params = standard_scale_fit(train, SCALED)
+    pipe = approval_pipeline(train, levels, params, modes)
+    y_levels = levels["loan_status"]
+    model = pipe.fit(train.withColumn("label", F.array_position(F.array(*[F.lit(v) for v in y_levels]), F.col("loan_status")).cast("double") - 1))
+    path = save_model(spark, model, f"{shared_dir(spark)}/{MODEL_ROOT}")
+    return model, path, cleaned
+
+
+def score_applications(model: PipelineModel, df: DataFrame) -> DataFrame:
+    scored = model.transform(df)
+    p = vector_to_array("probability")[1]
+    return scored.withColumn("probability_y", p).withColumn(
+        "predicted", F.when(F.col("probability_y") >= 0.5, F.lit("Y")).otherwise(F.lit("N"))
+    )
+
+
+def loan_approval(spark: SparkSession, root: str) -> DataFrame:
+    """Whole loan job: final forest fitted and saved; holdout rows scored by the reloaded model."""
+    _, path, cleaned = fit_approval_model(spark, root)
+    reloaded = PipelineModel.load(path)
+    hold = cleaned.where(F.col("holdout")).drop("holdout")
+    return score_applications(reloaded, hold).select(
+        "loan_id", F.col("loan_status").alias("actual"), "predicted", "probability_y"
+    )
+
+
+def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Score raw requests; one with a missing required field is rejected without a prediction."""
+    ok = F.lit(True)
+    for c in REQUIRED + ["education", "property_area", "applicant_income", "coapplicant_income"]:
+        ok = ok & F.col(c).isNotNull()
+    flagged = requests.withColumn("__ok", ok)
+    scored = score_applications(model, flagged.where("__ok")).select(
+        "loan_id", F.lit("ok").alias("status"), "predicted", "probability_y"
+    )
+    rejected = flagged.where(~F.col("__ok")).select(
+        "loan_id", F.lit("rejected input").alias("status"), F.lit(None).cast("string").alias("predicted"),
+        F.lit(None).cast("double").alias("probability_y"),
+    )
+    return scored.unionByName(rejected)
