@@ -6,6 +6,7 @@ check followed by a cast. Reports are small aggregates over one scan of the cust
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from sparkfolio.functions.scalar import as_number, format_fixed, format_percent,
 from sparkfolio.functions.stats import chi2_pvalue
 from sparkfolio.operators.features import binary_flag, indicator_name, one_hot, one_hot_levels
 from sparkfolio.operators.metrics import pr_curve, roc_auc, roc_curve
+from sparkfolio.operators.models import assemble, cv_accuracy, gradient_boosting, logistic, random_forest, stratified_folds
 from sparkfolio.operators.profile import corr_pairs, distinct_values, value_counts
-from sparkfolio.session import new_output_dir
+from sparkfolio.session import new_output_dir, reliable_checkpoint
 from sparkfolio.sources.tables import read_table
 
 NUMERIC_COLUMNS = ["age", "annual_income", "balance", "duration", "campaign", "last_contact_day", "previous", "count_txn"]
@@ -427,3 +429,57 @@ SELECT sum(pos)::BIGINT AS positives, sum(neg)::BIGINT AS negatives,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(neg * (tp - pos + 0.5 * pos)) / (sum(pos) * sum(neg)) END AS auc
 FROM cum
 """
+
+
+# --------------------------------------------------------------------------- propensity model
+
+HOLDOUT_MODULUS = 5
+
+
+def deposit_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Whole deposit job: quality split, range rules and spelling fixes, association reports,
+    five-fold comparison of three classifiers, and holdout scores from the best one.
+
+    The quarantine, chi-square tests, correlations and cross-validation scores are written to
+    the shared output folder.
+    """
+    raw = _campaign(spark, root)
+    out = new_output_dir(spark, "deposit_propensity")
+    _, clean, bad = split_quality(raw)
+    bad.write.parquet(f"{out}/quarantine")
+    rows = model_rows(raw)
+    chi2_independence(rows, CATEGORY_COLUMNS + YES_NO_COLUMNS).write.parquet(f"{out}/chi2_tests")
+    flags = binary_flag(rows, ["term_deposit"], "yes")
+    corr_pairs(flags, sorted(NUMERIC_COLUMNS + ["term_deposit"])).write.parquet(f"{out}/correlations")
+    encoded, features, _ = encode_model_rows(rows)
+    data = assemble(encoded, features).withColumn("label", F.col("term_deposit").cast("double"))
+    data = data.withColumn("holdout", F.pmod(F.col("customer_number"), F.lit(HOLDOUT_MODULUS)) == 0)
+    train = reliable_checkpoint(stratified_folds(data.where(~F.col("holdout")), "label", "customer_number"))
+    hold = data.where(F.col("holdout"))
+    n_train = train.count()
+    families = {
+        "logistic_regression": lambda: logistic(n_train),
+        "random_forest": lambda: random_forest(100),
+        "gradient_boosting": gradient_boosting,
+    }
+
+    def runner(make):
+        def run(tr, te):
+            model = make().setLabelCol("label").setFeaturesCol("features").fit(tr)
+            return model.transform(te).withColumn("predicted", F.col("prediction"))
+        return run
+
+    scores = []
+    for name, make in families.items():
+        folds = cv_accuracy(runner(make), train, "label", 5)
+        scores.append((name, sum(folds) / len(folds)))
+    spark.createDataFrame(scores, "model string, cv_accuracy double").write.parquet(f"{out}/cv_scores")
+    best = max(scores, key=lambda s: s[1])[0]
+    model = families[best]().setLabelCol("label").setFeaturesCol("features").fit(train)
+    scored = model.transform(hold).withColumn("probability", vector_to_array("probability")[1])
+    result = scored.select(
+        "customer_number", F.lit(best).alias("model"), F.col("term_deposit").cast("int").alias("actual"),
+        (F.col("probability") >= 0.5).cast("int").alias("predicted"), "probability",
+    )
+    result.write.parquet(f"{out}/predictions")
+    return spark.read.schema(result.schema).parquet(f"{out}/predictions")

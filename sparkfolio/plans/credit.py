@@ -7,13 +7,15 @@ is one aggregate over a checkpointed base, folded into the next filter as two li
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.clean import iqr_fences, iqr_nullify, mode_values, within
 from sparkfolio.operators.features import chi2_select, map_encode
-from sparkfolio.operators.profile import corr_pairs, exact_percentiles, long_values
-from sparkfolio.session import reliable_checkpoint
+from sparkfolio.operators.profile import corr_pairs, long_values
+from sparkfolio.operators.models import assemble, logistic, random_forest
+from sparkfolio.session import new_output_dir, reliable_checkpoint
 from sparkfolio.sources.tables import read_table
 
 REQUIRED = ["duration", "credit_amount", "savings_status", "employment", "property_magnitude"]
@@ -188,3 +190,40 @@ SELECT q."column", q.class, q.n::BIGINT AS n, q1, median, q3,
        count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
 FROM long JOIN q USING ("column", class) GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------------------- classification
+
+
+def credit_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Fit L2 logistic regression (C = 1) and a depth-5 forest on chi-square-selected codes.
+
+    Train and holdout accuracy of each model (its own) are written beside the predictions.
+    """
+    coded = reliable_checkpoint(code_customers(clean_customers(_customers(spark, root))))
+    selected = [r["feature"] for r in chi2_select(coded, FEATURES, "class").where("selected").orderBy("feature").collect()]
+    if not selected:
+        selected = list(FEATURES)
+    data = assemble(coded, selected).withColumn("label", F.col("class").cast("double"))
+    train, hold = data.where(~is_holdout()), data.where(is_holdout())
+    n_train = train.count()
+    models = {
+        "logistic_regression": logistic(n_train).setFeaturesCol("features").setLabelCol("label"),
+        "random_forest": random_forest(100, 5).setFeaturesCol("features").setLabelCol("label"),
+    }
+    outputs, report = [], []
+    for name, est in models.items():
+        model = est.fit(train)
+        for subset, rows in (("train", train), ("holdout", hold)):
+            scored = model.transform(rows).withColumn("probability_good", vector_to_array("probability")[1])
+            scored = scored.withColumn("predicted", (F.col("probability_good") >= 0.5).cast("int"))
+            acc = scored.agg(F.avg((F.col("predicted") == F.col("class")).cast("double"))).first()[0]
+            report.append((name, subset, float(acc or 0.0)))
+            if subset == "holdout":
+                outputs.append(scored.select("customer_id", F.lit(name).alias("model"), F.col("class").alias("actual"),
+                                             "predicted", "probability_good"))
+    out = new_output_dir(spark, "credit_classification")
+    spark.createDataFrame(report, "model string, subset string, accuracy double").write.parquet(f"{out}/accuracy")
+    result = outputs[0].unionByName(outputs[1])
+    result.write.parquet(f"{out}/predictions")
+    return spark.read.schema(result.schema).parquet(f"{out}/predictions")
