@@ -260,3 +260,25 @@ SELECT extern_order_no, sku, order_qty, payment_mode, item_price_per_qty, count(
        (count(*) - 1)::BIGINT AS surplus
 FROM order_lines GROUP BY ALL HAVING count(*) > 1
 """
+
+
+# --------------------------------------------------------------------------- workbook ingest
+
+# Display headers whose snake-case form is not the column name.
+WORKBOOK_HEADERS = {"ExternOrderNo": "extern_order_no", "Billing Amount (Rs.)": "billing_amount"}
+INPUT_TABLES = ["order_lines", "sku_weights", "pincode_zones", "courier_invoices"]
+
+
+def ingest_workbooks(spark: SparkSession, workbook_root: str) -> dict[str, str]:
+    """Read every workbook of each input (``workbook_root/<table>/*.xlsx``, first sheet) into a
+    typed table with snake-case names, and write one Parquet table per input. Returns the paths."""
+    from sparkfolio.sources.tables import SCHEMAS
+    from sparkfolio.sources.workbooks import read_workbooks
+
+    out = new_output_dir(spark, "courier_workbook_ingest")
+    written = {}
+    for table in INPUT_TABLES:
+        df = read_workbooks(spark, f"{workbook_root.rstrip('/')}/{table}/*.xlsx", SCHEMAS[table], WORKBOOK_HEADERS)
+        df.write.parquet(f"{out}/{table}")
+        written[table] = f"{out}/{table}"
+    return written
