@@ -30,16 +30,16 @@ FORWARD_ONLY = "Forward charges"
 LINE_KEY = ["extern_order_no", "sku", "order_qty", "payment_mode", "item_price_per_qty"]
 
 
-def _rate(zone, field: str):
+def _rate(zone, field: str, card: dict | None = None):
     fields = ["slab", "fwd_fixed", "fwd_extra", "rto_fixed", "rto_extra"]
-    card = F.create_map(
+    lookup = F.create_map(
         *[
             x
-            for z, vals in RATE_CARD.items()
+            for z, vals in (card or RATE_CARD).items()
             for x in (F.lit(z), F.struct(*[F.lit(v).alias(n) for v, n in zip(vals, fields)]))
         ]
     )
-    return F.try_element_at(card, zone).getField(field)
+    return F.try_element_at(lookup, zone).getField(field)
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
@@ -73,11 +73,11 @@ def slab_lines(lines: DataFrame, skus: DataFrame, billed: DataFrame) -> DataFram
     )
 
 
-def charge_for(slabs, zone, shipment_type) -> F.Column:
+def charge_for(slabs, zone, shipment_type, card: dict | None = None) -> F.Column:
     """Forward fixed plus extra slabs; the return leg too unless the shipment is forward only."""
     extra = slabs - 1
-    forward = _rate(zone, "fwd_fixed") + extra * _rate(zone, "fwd_extra")
-    back = _rate(zone, "rto_fixed") + extra * _rate(zone, "rto_extra")
+    forward = _rate(zone, "fwd_fixed", card) + extra * _rate(zone, "fwd_extra", card)
+    back = _rate(zone, "rto_fixed", card) + extra * _rate(zone, "rto_extra", card)
     return (forward + F.when(shipment_type.contains(FORWARD_ONLY), F.lit(0)).otherwise(back)).cast("double")
 
 
@@ -140,7 +140,7 @@ def courier_charge_audit(spark: SparkSession, root: str) -> DataFrame:
     audit = charged.groupBy(
         "awb_code", "order_id", "zone_seller", "zone_courier", "courier_slab_g", "billing_amount"
     ).agg(
-        F.first("payment_mode").alias("payment_mode"),
+        F.min("payment_mode").alias("payment_mode"),
         F.sum("seller_slab_g").cast("bigint").alias("seller_slab_g"),
         F.sum(F.col("order_qty") * F.col("item_price_per_qty")).alias("order_amount"),
         F.when(all_present, F.sum("expected_charge")).alias("expected_charge"),
@@ -230,7 +230,7 @@ SELECT awb_code, extern_order_no, sku, order_qty, item_price_per_qty, payment_mo
 """
 
 COURIER_CHARGE_AUDIT_SQL = _RATES_SQL + """
-SELECT awb_code, order_id, any_value(payment_mode) AS payment_mode, zone_seller, zone_courier,
+SELECT awb_code, order_id, min(payment_mode) AS payment_mode, zone_seller, zone_courier,
        coalesce(zone_courier <> zone_seller, false) AS zone_mismatch, sum(seller_slab_g)::BIGINT AS seller_slab_g,
        courier_slab_g, sum(order_qty * item_price_per_qty) AS order_amount,
        CASE WHEN count(*) = count(expected_charge) THEN sum(expected_charge) END AS expected_charge,

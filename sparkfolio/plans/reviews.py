@@ -86,8 +86,8 @@ def fit_sentiment(spark: SparkSession, root: str) -> SentimentFit:
     """Fit the vocabulary and the L2 logistic model on training reviews and save the pipeline."""
     rows = labelled(_reviews(spark, root))
     train, test = rows.where(~is_test()), rows.where(is_test())
-    train_terms = _with_terms(train.withColumn("clean", clean_text("reviews")), 1, NGRAM_MAX)
-    n_train = train.count()
+    train_terms = _with_terms(train.withColumn("clean", clean_text("reviews")), 1, NGRAM_MAX).select("review_id", "terms").persist()
+    n_train = train_terms.count()
     vocab = fit_vocabulary(train_terms, "review_id", "terms", MIN_DF, TFIDF_VOCAB)
     stages = text_stages(vocab, n_train)
     features = PipelineModel(stages).transform(train)
@@ -191,7 +191,7 @@ def review_word_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def review_count_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Per labelled review, counts of the 500-term vocabulary fitted on training reviews."""
-    docs = _with_terms(_cleaned(spark, root), 2, 1)
+    docs = _with_terms(_cleaned(spark, root), 2, 1).select("review_id", "terms").persist()
     vocab = fit_vocabulary(docs.where(~is_test()), "review_id", "terms", MIN_DF, COUNT_VOCAB)
     table = spark.createDataFrame([(t,) for t, _, _ in vocab], "term string")
     return term_counts(docs, "review_id", "terms").join(F.broadcast(table), "term").select(
@@ -201,11 +201,11 @@ def review_count_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def review_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """Unit-length TF-IDF weights over 1..3-grams, vocabulary fitted on training reviews."""
-    docs = _with_terms(_cleaned(spark, root), 1, NGRAM_MAX)
-    train = docs.where(~is_test())
-    n_train = train.count()
-    vocab = fit_vocabulary(train, "review_id", "terms", MIN_DF, TFIDF_VOCAB)
-    return tfidf_long(docs, "review_id", "terms", vocab, n_train)
+    docs = _with_terms(_cleaned(spark, root), 1, NGRAM_MAX).select("review_id", "terms")
+    counts = term_counts(docs, "review_id", "terms").persist()
+    n_train = docs.where(~is_test()).count()
+    vocab = fit_vocabulary(docs, "review_id", "terms", MIN_DF, TFIDF_VOCAB, counts=counts.where(~is_test()))
+    return tfidf_long(docs, "review_id", "terms", vocab, n_train, counts=counts)
 
 
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
