@@ -26,7 +26,7 @@ YES_NO_COLUMNS = ["insurance", "housing", "loan", "term_deposit"]
 SYMBOL_CHECKED = ["contact", "poutcome"]
 # Spelling fixes applied before modelling: column -> {wrong: right}.
 SPELLING_FIXES = {"job": {"blue collar": "blue-collar"}, "education": {"ter tiary": "tertiary"}}
-# Range rules for model rows (reference limits): income below 8,000,000, at most 30 campaign
+# Range rules for model rows: income below 8,000,000, at most 30 campaign
 # contacts, last contact within 1..400 days, at most 30 previous contacts, positive transaction
 # counts and call durations.
 INCOME_LIMIT = 8_000_000.0

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -402,12 +401,15 @@ def loan_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold accuracy (mean and deviation), train and holdout accuracy of seven families."""
     train, hold, _ = _prepared(spark, root)
     n_train = train.count()
-    rows = []
-    for family, run in _family_fitters(n_train).items():
+    def evaluate(item):
+        family, run = item
         folds = cv_accuracy(run, train, LABEL, 5)
         mean = sum(folds) / len(folds)
         sd = math.sqrt(sum((a - mean) ** 2 for a in folds) / (len(folds) - 1))
-        rows.append((family, mean, sd, _accuracy(run(train, train)), _accuracy(run(train, hold))))
+        return (family, mean, sd, _accuracy(run(train, train)), _accuracy(run(train, hold)))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rows = list(pool.map(evaluate, _family_fitters(n_train).items()))
     return spark.createDataFrame(rows, "family string, cv_accuracy double, cv_std double, train_accuracy double, holdout_accuracy double")
 
 
@@ -424,20 +426,32 @@ def search_draws(n: int = SEARCH_DRAWS, seed: int = SEARCH_SEED) -> list[dict]:
     return draws
 
 
+def random_search(train: DataFrame, draws: list[dict]) -> list[tuple]:
+    """Five-fold accuracy of each forest setting; draws and folds are fitted concurrently."""
+
+    def score(item):
+        i, d = item
+        rf = random_forest(d["trees"], d["max_depth"], d["min_leaf"]).setLabelCol(LABEL).setFeaturesCol("features")
+
+        def run(tr, te):
+            return rf.fit(tr).transform(te).withColumn("predicted", F.col("prediction"))
+
+        folds = cv_accuracy(run, train, LABEL, 5)
+        depth = d["max_depth"] if d["max_depth"] is not None else -1
+        return (i, d["trees"], depth, d["min_split"], d["min_leaf"], float(sum(folds) / len(folds)))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return list(pool.map(score, enumerate(draws, start=1)))
+
+
 def loan_random_search(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold accuracy of 20 seeded forest settings; the best (ties: first draw) is flagged.
 
-    Folds are fitted through ``CrossValidator`` with parallel model fitting. The split minimum
-    is recorded with each draw; MLlib trees have no split-size limit, only the leaf minimum.
+    ``max_depth`` -1 stands for unlimited depth (MLlib's deepest tree, 30 levels). The split
+    minimum is recorded with each draw; MLlib trees have no split-size limit, only the leaf minimum.
     """
     train, _, _ = _prepared(spark, root)
-    rows = []
-    for i, d in enumerate(search_draws(), start=1):
-        rf = random_forest(d["trees"], d["max_depth"], d["min_leaf"]).setLabelCol(LABEL).setFeaturesCol("features")
-        cv = CrossValidator(estimator=rf, estimatorParamMaps=[{}], evaluator=MulticlassClassificationEvaluator(
-            labelCol=LABEL, metricName="accuracy"), foldCol="fold", parallelism=4, numFolds=5)
-        acc = cv.fit(train).avgMetrics[0]
-        rows.append((i, d["trees"], d["max_depth"] if d["max_depth"] is not None else -1, d["min_split"], d["min_leaf"], float(acc)))
+    rows = random_search(train, search_draws())
     best = max(rows, key=lambda r: (r[5], -r[0]))[0]
     return spark.createDataFrame(
         [r + (r[0] == best,) for r in rows],
@@ -490,8 +504,13 @@ def score_applications(model: PipelineModel, df: DataFrame) -> DataFrame:
     )
 
 
-def loan_approval(spark: SparkSession, root: str) -> DataFrame:
-    """Whole loan job: final forest fitted and saved; holdout rows scored by the reloaded model."""
+def loan_approval(spark: SparkSession, root: str, with_reports: bool = True) -> DataFrame:
+    """Whole loan job: family comparison and forest search reports, then the final forest fitted,
+    saved in a numbered version folder, and holdout rows scored by the reloaded model."""
+    if with_reports:
+        out = new_output_dir(spark, "loan_approval")
+        loan_model_comparison(spark, root).write.parquet(f"{out}/model_comparison")
+        loan_random_search(spark, root).write.parquet(f"{out}/random_search")
     _, path, cleaned = fit_approval_model(spark, root)
     reloaded = PipelineModel.load(path)
     hold = cleaned.where(F.col("holdout")).drop("holdout")
