@@ -58,6 +58,14 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Cut a long lineage with a reliable checkpoint in the shared folder (never a local one)."""
+    """Cut a long lineage with a reliable checkpoint in the shared folder (never a local one).
+
+    The frame is persisted while the checkpoint is written, so its plan runs once rather than
+    once for materialising and again for writing the checkpoint files.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
