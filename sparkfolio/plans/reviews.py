@@ -278,3 +278,11 @@ def review_lemmatize(spark: SparkSession, root: str, lexicon: DataFrame | None =
 
 def latest_sentiment_model(spark: SparkSession) -> PipelineModel:
     return load_model(spark, f"{shared_dir(spark)}/{MODEL_ROOT}")
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+REVIEW_LABELS_SQL = """
+SELECT review_id, ratings, CASE WHEN ratings >= 7 THEN 1 ELSE 0 END::INT AS label
+FROM movie_reviews WHERE reviews IS NOT NULL AND (ratings >= 7 OR ratings <= 4)
+"""
