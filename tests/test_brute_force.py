@@ -173,3 +173,16 @@ def test_forecast_beats_last_month(spark, root):
     f = table.toPandas()
     assert f.item_cnt_month.between(0, 20).all()
     assert len(f) == len(pd.read_parquet(f"{root}/sales_targets.parquet"))
+
+
+def test_salted_similarity_equals_unsalted(spark, root):
+    from sparkfolio.operators.recommend import fit_baselines, item_similarity, residuals
+
+    train, _ = ratings.split_pairs(spark, root)
+    mu, b_u, b_i = fit_baselines(train)
+    resid = residuals(train, mu, b_u, b_i)
+    plain = item_similarity(resid, hot_rows=10**9).toPandas().set_index(["item_i", "item_j"]).sort_index()
+    split = item_similarity(resid, hot_rows=3).toPandas().set_index(["item_i", "item_j"]).sort_index()
+    assert plain.index.equals(split.index)
+    assert (plain.common_users == split.common_users).all()
+    assert np.allclose(plain.sim, split.sim, rtol=1e-12, atol=1e-12)
