@@ -186,3 +186,16 @@ def test_salted_similarity_equals_unsalted(spark, root):
     assert plain.index.equals(split.index)
     assert (plain.common_users == split.common_users).all()
     assert np.allclose(plain.sim, split.sim, rtol=1e-12, atol=1e-12)
+
+
+def test_salted_knn_equals_unsalted(spark, root):
+    from sparkfolio.operators.recommend import fit_baselines, item_knn_predict, item_similarity, residuals
+
+    train, test = ratings.split_pairs(spark, root)
+    mu, b_u, b_i = fit_baselines(train)
+    sims = item_similarity(residuals(train, mu, b_u, b_i))
+    key = ["user_id", "product_id"]
+    plain = item_knn_predict(test, train, sims, mu, hot_rows=10**9).toPandas().set_index(key).sort_index()
+    split = item_knn_predict(test, train, sims, mu, hot_rows=2).toPandas().set_index(key).sort_index()
+    assert plain.index.equals(split.index)
+    assert np.allclose(plain.estimate, split.estimate, rtol=1e-12, atol=1e-12)
