@@ -6,11 +6,14 @@ possible: one aggregate for all columns instead of one job per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfolio.session import reliable_checkpoint
+
 
 def long_values(df: DataFrame, cols: Sequence[str], value_type: str = "double", ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``cols`` into (``column``, ``value``) rows, NULL values kept."""
@@ -21,21 +24,65 @@ def long_values(df: DataFrame, cols: Sequence[str], value_type: str = "double",
 def exact_percentiles(df: DataFrame, cols: Sequence[str], ps: Sequence[float]) -> DataFrame:
     """Linearly interpolated percentiles (position (n - 1) p) of each column, NULLs ignored.
 
-    Values are first counted per (column, value) with map-side combining, so repeated values
-    travel once; ``percentile`` then works on the weighted distinct values. Returns
-    (``column``, ``i``, ``p``, ``value``) with ``i`` the index of ``p`` in ``ps``.
+    Selection by rank, without gathering a column's values in one place: values are counted per
+    (column, value) with map-side combining, the distinct values are range-partitioned in value
+    order and given running counts (per-partition totals, then offsets), and every distinct value
+    emits only the target ranks it covers. The final aggregate holds two values per percentile.
+    Returns (``column``, ``i``, ``p``, ``value``) with ``i`` the index of ``p`` in ``ps``.
     """
+    spark = df.sparkSession
     counted = (
         long_values(df, cols)
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    per_col = counted.groupBy("column").agg(
-        F.percentile(F.col("value"), F.array(*[F.lit(float(p)) for p in ps]), F.col("freq")).alias("qs")
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    ranged = counted.repartitionByRange(n_parts, "column", "value").withColumn("__pid", F.spark_partition_id())
+    ranged = reliable_checkpoint(ranged)
+    totals = ranged.groupBy("__pid", "column").agg(F.sum("freq").alias("__tot")).collect()
+    sizes: dict[str, int] = {}
+    offsets = []
+    for r in sorted(totals, key=lambda r: (r["column"], r["__pid"])):
+        offsets.append((r["__pid"], r["column"], sizes.get(r["column"], 0)))
+        sizes[r["column"]] = sizes.get(r["column"], 0) + int(r["__tot"])
+    off_df = spark.createDataFrame(offsets or [(0, "", 0)], "__pid int, column string, __off long")
+    inside = Window.partitionBy("__pid", "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = ranged.join(F.broadcast(off_df), ["__pid", "column"], "left").select(
+        "column", "value", (F.sum("freq").over(inside) + F.coalesce("__off", F.lit(0))).alias("__after"), "freq",
+    ).withColumn("__before", F.col("__after") - F.col("freq"))
+    targets, fracs = {}, []
+    for c, n in sizes.items():
+        entries = []
+        for i, p in enumerate(ps):
+            pos = (n - 1) * float(p)
+            lo = math.floor(pos)
+            entries.append((i, lo, min(lo + 1, n - 1), pos - lo))
+        targets[c] = entries
+        fracs += [(c, i, float(p), frac) for i, p, (_, _, _, frac) in zip(range(len(ps)), ps, entries)]
+    if not targets:
+        return spark.createDataFrame([], "column string, i int, value double, p double")
+    tmap = F.create_map(*[
+        x for c, entries in targets.items()
+        for x in (F.lit(c), F.array(*[F.struct(F.lit(i).alias("i"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+                                      for i, lo, hi, _ in entries]))
+    ])
+    def hit(r):
+        return (r >= F.col("__before")) & (r < F.col("__after"))
+
+    picked = cum.select(
+        "column", "value", F.explode(F.filter(F.element_at(tmap, F.col("column")), lambda t: hit(t["lo"]) | hit(t["hi"]))).alias("t"),
+        "__before", "__after",
+    ).select(
+        "column", F.col("t.i").alias("i"),
+        F.when(hit(F.col("t.lo")), F.col("value")).alias("v_lo"),
+        F.when(hit(F.col("t.hi")), F.col("value")).alias("v_hi"),
     )
-    return per_col.select("column", F.posexplode("qs").alias("i", "value")).withColumn(
-        "p", F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("i") + 1)
+    ends = picked.groupBy("column", "i").agg(F.max("v_lo").alias("v_lo"), F.max("v_hi").alias("v_hi"))
+    frac_df = spark.createDataFrame(fracs, "column string, i int, p double, frac double")
+    return ends.join(F.broadcast(frac_df), ["column", "i"]).select(
+        "column", F.col("i").cast("int").alias("i"),
+        (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value"), "p",
     )
 
 
