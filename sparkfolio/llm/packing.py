@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkfolio.llm.text_blocks import text_blocks
+from sparkfolio.llm.text_blocks import LOWER, text_blocks
 
 #: At this length the quadratic part of a piece's attention cost equals the linear part.
 QUADRATIC_AT = 1024
 GROUP_TOKENS = 1 << 22
 #: Ids of this many different words are kept by each worker; others are tokenised anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -40,24 +40,53 @@ SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The vocabulary, which of its ids end a run of letters, digits or signs, and the ids of words met before."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
-
-
-def _encode(texts: list[str], path: str) -> list[bytes]:
-    """Token ids of each text as little-endian 32-bit numbers. The vocabulary never joins words over white space."""
-    tokenizer, known = _tokenizer(path)
+    ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    return tokenizer, ends, {}
+
+
+def _encode_words(words: list[str], path: str) -> list[bytes]:
+    """Ids of each word. Words of letters only go in as one text, and the ids that end a run part them again."""
+    tokenizer, ends, _ = _tokenizer(path)
+    plain = [w for w in words if w.isalpha()]
+    out = {}
+    for k in range(0, len(plain), 4096):
+        part = plain[k : k + 4096]
+        ids = np.array(tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+        stops = (4 * (np.flatnonzero(ends[ids]) + 1)).tolist()
+        if len(stops) == len(part):
+            raw = ids.tobytes()
+            out.update(zip(part, map(raw.__getitem__, map(slice, [0, *stops[:-1]], stops))))
+    rest = [w for w in words if w not in out]
+    out.update(zip(rest, (np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+    return [out[w] for w in words]
+
+
+def encode_texts(texts: list[str], path: str) -> list[bytes]:
+    """Token ids of each text as little-endian 32-bit numbers.
+
+    The vocabulary joins nothing over white space, nor letters with the signs after them, so each
+    word, and each word without its closing punctuation, is looked up once.
+    """
+    known = _tokenizer(path)[2]
     split = [_WHITE_SPACE.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    ids = [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-    extra = dict(zip(new, ids))
-    if len(known) < KNOWN_WORDS:
-        known.update(extra)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-    look = lambda w: known.get(w) or extra.get(w, b"")
-    return [b"".join(map(look, words)) for words in split]
+    new = set().union(*split).difference(known)
+    parts = {}
+    for word in new:
+        stem = word.rstrip(".,;:!?")
+        parts[word] = (stem, word[len(stem) :]) if stem and stem[-1].isalpha() else (word, "")
+    stems = list({p for pair in parts.values() for p in pair}.difference(known))
+    known.update(zip(stems, _encode_words(stems, path)))
+    known.update([(word, known[stem] + known[tail]) for word, (stem, tail) in parts.items() if tail])
+    out = [b"".join(map(known.__getitem__, words)) for words in split]
+    if len(known) > KNOWN_WORDS:
+        for word in new.union(stems):
+            known.pop(word, None)
+    return out
 
 
 def assign(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -111,11 +140,12 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: i
         held = 0
 
     for batch in batches:
-        for row, stop, data, offsets in text_blocks(batch.column("text")):
-            raw = data.tobytes()
+        for row, stop, data, offsets in text_blocks(batch.column("text"), 1 << 22):
+            combining = ((data == 0xCC) | (data == 0xCD)).any()  # marks may join a capital and its small letter differently
+            raw = (data if combining else LOWER[data]).tobytes()
             texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             ids = batch.column("doc_id").slice(row, stop - row).to_pylist()
-            for doc_id, tokens in zip(ids, _encode(texts, path)):
+            for doc_id, tokens in zip(ids, encode_texts(texts, path)):
                 docs.append((doc_id, tokens + end))
                 held += len(tokens) // 4 + 1
             if held >= GROUP_TOKENS:
