@@ -30,10 +30,11 @@ from sparkfolio.llm.text_blocks import LOWER, text_blocks
 from sparkfolio.session import reliable_checkpoint
 
 VOCABULARY = "piece_bpe_32k.model"
-#: So many words' scores are held by every task that reads texts; the rest are joined.
+#: At most so many words' scores are held by every task that reads texts; the rest are joined.
 FREQUENT_WORDS = 200_000
 LONGEST_PIECE = 12
-ROUNDS = 4
+#: Later rounds gain less than a hundredth of the first one's.
+ROUNDS = 2
 #: Distinct words that a counting task holds before it sends their counts on.
 HELD_WORDS = 300_000
 _WORD_START = "▁"
@@ -203,6 +204,18 @@ def _read_texts(batches: Iterator[pa.RecordBatch], frequent: object) -> Iterator
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
+def _frequent_from(table: DataFrame) -> float:
+    """The least count, in steps of a twelfth of a doubling, that no more than ``FREQUENT_WORDS`` words reach."""
+    steps = table.where("count > 0").groupBy(F.floor(12 * F.log2("count")).alias("step")).count().collect()
+    words, least = 0, float("inf")
+    for step, n in sorted(steps, reverse=True):
+        words += n
+        if words > FREQUENT_WORDS:
+            break
+        least = 2 ** (step / 12) - 1e-9
+    return least
+
+
 def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Log10 probability of every text of ``docs(doc_id, text, learn, ...)``, learned from the rows marked ``learn``.
 
@@ -229,7 +242,7 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     known_total = max(1, total)
     table = counts.mapInArrow(partial(_score, pieces=pieces, total=known_total, distinct=distinct, once=once), "word binary, count long, base double, score double")
     table = reliable_checkpoint(table)
-    frequent = table.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = table.where(F.col("count") >= _frequent_from(table)).toPandas()
     held = spark.sparkContext.broadcast(
         ({bytes(w): i for i, w in enumerate(frequent["word"])}, np.column_stack([frequent["count"] > 0, frequent["base"], frequent["score"]]).astype(float))
     )
