@@ -1,0 +1,19 @@
+"""One local session with a scratch shared folder."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from sparkfolio.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="run-llm-")
+    conf = {"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": os.path.join(scratch, "shared"), "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")}
+    session = build_session("sparkfolio-llm-tests", master="local[4]", conf=conf)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
