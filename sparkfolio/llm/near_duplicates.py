@@ -8,10 +8,11 @@ with more than ``d`` segments at least one must agree, so joining on equal segme
 pair. A segment that agrees only because it is empty on both sides proves nothing; sets with so
 many empty segments that this could hide a pair are split again with another seed.
 
-Documents that share a segment meet under the smallest of them. There one-bit-per-shingle sketches
-(whose Hamming distance is also at most the symmetric difference) rule pairs out, the rest are
-compared exactly, and only a spanning forest of the links leaves the task. Groups are divided by
-their number of shingles into pairs of bounded blocks, so that no task holds a whole large group.
+Documents that share a segment meet under the smallest of them. First only their bit sketches meet,
+in which every shingle flips one bit: the Hamming distance is also at most the symmetric difference,
+so documents without a possible partner go. The texts of the rest are compared exactly, and only a
+spanning forest of the links leaves the task. Large groups are divided into pairs of bounded blocks,
+so that no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from sparkfolio.llm.components import connected_components
 from sparkfolio.llm.text_blocks import mix, shingle_sets, text_blocks
 from sparkfolio.session import reliable_checkpoint
 
-#: Shingles of one block of a group; a task compares two blocks at a time.
+#: Shingles and documents of one block of a group; a task compares two blocks at a time.
 BLOCK_SHINGLES = 1 << 21
+BLOCK_DOCUMENTS = 1 << 12
+SKETCH_BITS = 2048
 #: Sets whose segments a task remembers having sent, so that exact copies are sent once.
 REMEMBERED_SETS = 1 << 18
 SPLITS = 4
@@ -43,13 +46,28 @@ def _set_ids(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix((sums[begin[1:]] - sums[begin[:-1]]) ^ mix(size)).view(np.int64)
 
 
+def _sketches(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """One row of ``SKETCH_BITS`` for each set."""
+    out = np.zeros((len(begin) - 1, SKETCH_BITS // 64), dtype=np.uint64)
+    bit = shingles & np.uint64(SKETCH_BITS - 1)
+    row = np.repeat(np.arange(len(out)), np.diff(begin))
+    np.bitwise_xor.at(out, (row, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return out
+
+
+def _may_link(sketches: np.ndarray, sizes: np.ndarray, i: int, percent: int) -> np.ndarray:
+    """Which sets can be similar enough to set ``i`` by their sketches."""
+    apart = np.bitwise_count(sketches ^ sketches[i]).sum(axis=1, dtype=np.int64)
+    return apart * (100 + percent) <= (100 - percent) * (sizes + sizes[i])
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in text_blocks(batch.column("text")):
             shingles, begin = shingle_sets(data, offsets, width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(row, end - row), pa.array(np.diff(begin)), pa.array(_set_ids(shingles, begin))],
-                names=["doc_id", "n_shingles", "set_id"],
+                [batch.column("doc_id").slice(row, end - row), pa.array(np.diff(begin)), pa.array(_set_ids(shingles, begin)), pa.array([s.tobytes() for s in _sketches(shingles, begin)], pa.binary())],
+                names=["doc_id", "n_shingles", "set_id", "sketch"],
             )
 
 
@@ -126,20 +144,14 @@ def _send_segments(batches: Iterator[pa.RecordBatch], width: int, percent: int)
 def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the graph that links sets of at least ``percent`` similarity."""
     sizes = np.array([len(s) for s in sets])
-    width = 1 << int(np.clip(np.ceil(np.log2(2 * np.median(sizes) + 1)), 8, 12))
-    sketch = np.empty((len(sets), width // 64), dtype=np.uint64)
-    for i, own in enumerate(sets):
-        parity = np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
-        sketch[i] = np.packbits(parity.astype(np.uint8)).view(np.uint64)
+    sketches = _sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
     left, links = np.arange(len(sets)), []
     while len(left):
         reached, left = [int(left[0])], left[1:]
         while reached and len(left):
             i = reached.pop()
-            apart = np.bitwise_count(sketch[left] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            near = apart * (100 + percent) <= (100 - percent) * (sizes[left] + sizes[i])
             linked = np.zeros(len(left), dtype=bool)
-            for at in np.flatnonzero(near):
+            for at in np.flatnonzero(_may_link(sketches, sizes, i, percent)[left]):
                 other = sets[left[at]]
                 shared = len(other) + sizes[i] - len(np.union1d(other, sets[i]))
                 linked[at] = 100 * shared >= percent * (len(other) + sizes[i] - shared)
@@ -149,6 +161,20 @@ def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int
     return links
 
 
+def _with_partner(group: pa.Table, percent: int) -> pa.Table:
+    """The documents of a group that another one may be similar to."""
+    sizes = group.column("n").to_numpy()
+    sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(sizes), -1)
+    paired = np.zeros(len(sizes), dtype=bool)
+    for i in range(len(sizes)):
+        if not paired[i]:
+            near = _may_link(sketches, sizes, i, percent)
+            near[i] = False
+            paired |= near
+            paired[i] = near.any()
+    return group.select(["lead", "one", "two", "doc_id"]).filter(pa.array(paired))
+
+
 def _compare(group: pa.Table, width: int, percent: int) -> pa.Table:
     sets = []
     for _, _, data, offsets in text_blocks(group.column("text")):
@@ -169,28 +195,33 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     repeat a ``doc_id`` are one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = reliable_checkpoint(docs.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, set_id long"))
+    sets = reliable_checkpoint(docs.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, set_id long, sketch binary"))
     named = sets.where("doc_id is not null and n_shingles > 0")
-    owners = named.groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.max("n_shingles").alias("n"))
+    owners = named.groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch"))
 
     segments = docs.where("doc_id is not null").mapInArrow(partial(_send_segments, width=width, percent=percent), "segment long, set_id long")
     least = F.first("set_id").over(Window.partitionBy("segment").orderBy("set_id"))
     met = segments.withColumn("lead", least).where("lead <> set_id").select("lead", "set_id").distinct()
-    met = reliable_checkpoint(met.join(owners, "set_id").select("lead", "owner", "n"))
-    leads = met.select("lead").distinct().join(owners, met.lead == owners.set_id).select("lead", "owner", "n")
+    met = reliable_checkpoint(met.join(owners, "set_id").select("lead", "owner", "n", "sketch"))
+    leads = met.select("lead").distinct().join(owners, met.lead == owners.set_id).select("lead", "owner", "n", "sketch")
     members = met.union(leads)
-    blocks = members.groupBy("lead").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    share = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    blocks = members.groupBy("lead").agg(F.ceil(share).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("owner"), F.col("blocks")).cast("int")
     members = (
         members.join(blocks, "lead")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("lead", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), F.col("owner").alias("doc_id"))
+        .select("lead", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), F.col("owner").alias("doc_id"), "n", "sketch")
     )
 
+    def with_partner(group: pa.Table) -> pa.Table:
+        return _with_partner(group, percent)
+
     def compare(group: pa.Table) -> pa.Table:
         return _compare(group, width, percent)
 
+    members = members.groupBy("lead", "one", "two").applyInArrow(with_partner, "lead long, one int, two int, doc_id long")
     links = members.join(docs, "doc_id").groupBy("lead", "one", "two").applyInArrow(compare, "u long, v long")
     copies = named.join(owners, "set_id").select(F.col("doc_id").alias("u"), F.col("owner").alias("v"))
     classes = connected_components(links.union(copies))
