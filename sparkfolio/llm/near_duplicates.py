@@ -33,7 +33,8 @@ from sparkfolio.session import reliable_checkpoint
 #: Shingles and documents of one block of a group; a task compares two blocks at a time.
 BLOCK_SHINGLES = 1 << 21
 BLOCK_DOCUMENTS = 1 << 12
-SKETCH_BITS = 2048
+#: Candidates are broadcast to the texts up to this many rows (about 40 bytes each), else both are shuffled.
+BROADCAST_ROWS = 500_000
 #: Sets whose segments a task remembers having sent, so that exact copies are sent once.
 REMEMBERED_SETS = 1 << 18
 SPLITS = 4
@@ -46,13 +47,21 @@ def _set_ids(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix((sums[begin[1:]] - sums[begin[:-1]]) ^ mix(size)).view(np.int64)
 
 
-def _sketches(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """One row of ``SKETCH_BITS`` for each set."""
-    out = np.zeros((len(begin) - 1, SKETCH_BITS // 64), dtype=np.uint64)
-    bit = shingles & np.uint64(SKETCH_BITS - 1)
-    row = np.repeat(np.arange(len(out)), np.diff(begin))
-    np.bitwise_xor.at(out, (row, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
-    return out
+def _sketches(shingles: np.ndarray, begin: np.ndarray) -> list[np.ndarray]:
+    """The bit sketch of each set, as words: at least two bits for every shingle, a power of two in all."""
+    sizes = np.diff(begin)
+    words = 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
+    base = np.concatenate([[0], np.cumsum(words)])
+    out = np.zeros(base[-1], dtype=np.uint64)
+    bit = shingles & (np.repeat(words, sizes) * 64 - 1).astype(np.uint64)
+    np.bitwise_xor.at(out, np.repeat(base[:-1], sizes) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return np.split(out, base[1:-1])
+
+
+def _same_width(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches side by side, folded to the shortest: a shorter sketch is the XOR of a longer one's parts."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(s.reshape(-1, width)) for s in sketches])
 
 
 def _may_link(sketches: np.ndarray, sizes: np.ndarray, i: int, percent: int) -> np.ndarray:
@@ -144,7 +153,7 @@ def _send_segments(batches: Iterator[pa.RecordBatch], width: int, percent: int)
 def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the graph that links sets of at least ``percent`` similarity."""
     sizes = np.array([len(s) for s in sets])
-    sketches = _sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+    sketches = _same_width(_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])))
     left, links = np.arange(len(sets)), []
     while len(left):
         reached, left = [int(left[0])], left[1:]
@@ -164,7 +173,7 @@ def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int
 def _with_partner(group: pa.Table, percent: int) -> pa.Table:
     """The documents of a group that another one may be similar to."""
     sizes = group.column("n").to_numpy()
-    sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(sizes), -1)
+    sketches = _same_width([np.frombuffer(s, dtype=np.uint64) for s in group.column("sketch").to_pylist()])
     paired = np.zeros(len(sizes), dtype=bool)
     for i in range(len(sizes)):
         if not paired[i]:
@@ -222,7 +231,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         return _compare(group, width, percent)
 
     members = members.groupBy("lead", "one", "two").applyInArrow(with_partner, "lead long, one int, two int, doc_id long")
-    links = members.join(docs, "doc_id").groupBy("lead", "one", "two").applyInArrow(compare, "u long, v long")
+    members = reliable_checkpoint(members)
+    if members.count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
+    links = docs.join(members, "doc_id").groupBy("lead", "one", "two").applyInArrow(compare, "u long, v long")
     copies = named.join(owners, "set_id").select(F.col("doc_id").alias("u"), F.col("owner").alias("v"))
     classes = connected_components(links.union(copies))
     found = sets.join(classes, sets.doc_id == classes.node, "left")
