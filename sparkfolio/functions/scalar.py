@@ -43,9 +43,9 @@ def clip(c, lo: float, hi: float) -> Column:
 
 
 def ceil_to_slab(weight, slab) -> Column:
-    """Round a whole-gram weight up to a whole number of slabs, at least one slab."""
+    """Round a whole-gram weight up to a whole number of slabs, at least one slab; NULL stays NULL."""
     w, s = col_(weight), col_(slab)
-    return F.greatest(F.ceil(w / s), F.lit(1)).cast("bigint") * s.cast("bigint")
+    return F.when(w.isNotNull(), F.greatest(F.ceil(w / s), F.lit(1)).cast("bigint") * s.cast("bigint"))
 
 
 def cycle_position(c, n: int = 12) -> Column:

@@ -197,9 +197,11 @@ billed AS (
   SELECT b.awb_code, b.order_id, l.extern_order_no, l.sku, l.order_qty, l.payment_mode, l.item_price_per_qty,
          b.type_of_shipment, b.billing_amount, b.zone_seller, b.zone_courier,
          (s.weight_g::BIGINT * l.order_qty) AS seller_weight_g,
-         (greatest(ceil((s.weight_g::BIGINT * l.order_qty) / rs.slab), 1) * rs.slab)::BIGINT AS seller_slab_g,
+         CASE WHEN s.weight_g * l.order_qty IS NOT NULL
+              THEN (greatest(ceil((s.weight_g::BIGINT * l.order_qty) / rs.slab), 1) * rs.slab)::BIGINT END AS seller_slab_g,
          round(b.charged_weight * 1000)::BIGINT AS courier_weight_g,
-         (greatest(ceil(round(b.charged_weight * 1000) / rc.slab), 1) * rc.slab)::BIGINT AS courier_slab_g,
+         CASE WHEN b.charged_weight IS NOT NULL
+              THEN (greatest(ceil(round(b.charged_weight * 1000) / rc.slab), 1) * rc.slab)::BIGINT END AS courier_slab_g,
          rs.slab AS s_slab, rs.fwd_fixed, rs.fwd_extra, rs.rto_fixed, rs.rto_extra
   FROM lines l JOIN skus s USING (sku) JOIN billed b ON b.order_id = l.extern_order_no
   LEFT JOIN rates rs ON rs.zone = b.zone_seller LEFT JOIN rates rc ON rc.zone = b.zone_courier
@@ -246,7 +248,8 @@ COURIER_ORDER_SLABS_SQL = _RATES_SQL + """
          CASE WHEN count(*) = count(seller_weight_g) THEN sum(seller_weight_g) END::BIGINT AS seller_weight_g
   FROM slabbed GROUP BY ALL
 ), slabs AS (
-  SELECT *, (greatest(ceil(seller_weight_g / s_slab), 1) * s_slab)::BIGINT AS seller_slab_g FROM per_bill
+  SELECT *, CASE WHEN seller_weight_g IS NOT NULL THEN (greatest(ceil(seller_weight_g / s_slab), 1) * s_slab)::BIGINT END
+            AS seller_slab_g FROM per_bill
 )
 SELECT awb_code, order_id, zone_seller, seller_weight_g, seller_slab_g, (seller_slab_g // s_slab)::BIGINT AS slabs,
        (f1 + (seller_slab_g // s_slab - 1) * f2

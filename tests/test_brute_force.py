@@ -10,7 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from sparkfolio.functions.stats import chi2_sf
 from sparkfolio.functions.text import CONTRACTIONS, DEFAULT_STOP_WORDS
 from sparkfolio.plans import campaign, images, loan, ratings, reviews, sales
