@@ -246,8 +246,13 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
 
     Documents without links, words or ``doc_id`` all stay; rows that repeat a ``doc_id`` become one.
     """
-    leave = similar_documents(docs, width, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_leaving")).distinct()
+    classes = reliable_checkpoint(similar_documents(docs, width, percent).select("doc_id", "component_id"))
+    leave = classes.where("component_id <> doc_id").select(F.col("doc_id").alias("_leaving")).distinct()
+    if leave.count() <= BROADCAST_ROWS:
+        leave = F.broadcast(leave)
     kept = docs.join(leave, docs.doc_id == leave._leaving, "left_anti")
+    if classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept  # nothing repeats, so the texts need not be shuffled
     return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
 
 

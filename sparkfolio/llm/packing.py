@@ -28,7 +28,7 @@ from sparkfolio.llm.text_blocks import LOWER, text_blocks
 QUADRATIC_AT = 1024
 GROUP_TOKENS = 1 << 22
 #: Ids of this many different words are kept by each worker; others are tokenised anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -140,7 +140,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: i
         held = 0
 
     for batch in batches:
-        for row, stop, data, offsets in text_blocks(batch.column("text"), 1 << 22):
+        for row, stop, data, offsets in text_blocks(batch.column("text"), 1 << 21):
             combining = ((data == 0xCC) | (data == 0xCD)).any()  # marks may join a capital and its small letter differently
             raw = (data if combining else LOWER[data]).tobytes()
             texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
