@@ -130,6 +130,19 @@ def test_lattice_scores(docs, texts):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_lattice_scores_gain_from_kinds_of_texts(spark):
+    """Made-up texts in two languages: held-out ones are likelier than under word counts alone, though their kind is not told."""
+    rng = random.Random(6)
+    languages = [["".join(rng.choices(letters, k=5)) for _ in range(300)] for letters in ("abcde", "stuvw")]
+    rows = [(i, " ".join(rng.choices(languages[i % 2], k=80)), i % 5 > 0, f"l{i % 2}" if i % 5 else None) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, lang string")
+    vocabulary = os.path.join(VOCABULARY, lattice_model.VOCABULARY)
+    held = [r for r in lattice_model.score_texts(docs, vocabulary, kind="lang").collect() if not r.learn]
+    plain = {r.doc_id: r.score for r in lattice_model.score_texts(docs, vocabulary).collect()}
+    assert len(held) == 80
+    assert all(r.score > r.base_score + 15 and r.score > plain[r.doc_id] + 15 for r in held)
+
+
 def test_lattice_sums_all_segmentations():
     pieces = lattice_model.read_pieces(os.path.join(VOCABULARY, lattice_model.VOCABULARY))
 
