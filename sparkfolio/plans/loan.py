@@ -28,6 +28,7 @@ from sparkfolio.operators.features import (
     standard_scale,
     standard_scale_fit,
 )
+from sparkfolio.operators.forest_search import read_forest, setting_accuracies
 from sparkfolio.operators.metrics import classification_report, confusion_matrix
 from sparkfolio.operators.models import (
     KnnSpec,
@@ -427,28 +428,30 @@ def search_draws(n: int = SEARCH_DRAWS, seed: int = SEARCH_SEED) -> list[dict]:
 
 
 def random_search(train: DataFrame, draws: list[dict]) -> list[tuple]:
-    """Five-fold accuracy of each forest setting; draws and folds are fitted concurrently."""
-
-    def score(item):
-        i, d = item
-        rf = random_forest(d["trees"], d["max_depth"], d["min_leaf"]).setLabelCol(LABEL).setFeaturesCol("features")
-
-        def run(tr, te):
-            return rf.fit(tr).transform(te).withColumn("predicted", F.col("prediction"))
-
-        folds = cv_accuracy(run, train, LABEL, 5)
-        depth = d["max_depth"] if d["max_depth"] is not None else -1
-        return (i, d["trees"], depth, d["min_split"], d["min_leaf"], float(sum(folds) / len(folds)))
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        return list(pool.map(score, enumerate(draws, start=1)))
+    """Five-fold accuracy of each forest setting; one forest for each fold and leaf minimum answers all draws with it."""
+    spark = train.sparkSession
+    out = new_output_dir(spark, "forest_search")
+    jobs = [(leaf, fold) for leaf in sorted({d["min_leaf"] for d in draws}) for fold in range(5)]
+
+    def score(job):
+        leaf, fold = job
+        own = [(i, (d["trees"], d["max_depth"], d["min_split"])) for i, d in enumerate(draws) if d["min_leaf"] == leaf]
+        depths = [s[1] for _, s in own]
+        rf = random_forest(max(s[0] for _, s in own), None if None in depths else max(depths), leaf).setLabelCol(LABEL).setFeaturesCol("features")
+        forest = read_forest(spark, rf.fit(train.where(F.col("fold") != fold)), f"{out}/leaf-{leaf}-fold-{fold}")
+        accuracies = setting_accuracies(forest, train.where(F.col("fold") == fold), LABEL, [s for _, s in own])
+        return {i: a for (i, _), a in zip(own, accuracies)}
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        scored = list(pool.map(score, jobs))
+    mean = lambda i: float(sum(found[i] for found in scored if i in found) / 5)
+    return [(i + 1, d["trees"], -1 if d["max_depth"] is None else d["max_depth"], d["min_split"], d["min_leaf"], mean(i)) for i, d in enumerate(draws)]
 
 
 def loan_random_search(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold accuracy of 20 seeded forest settings; the best (ties: first draw) is flagged.
 
-    ``max_depth`` -1 stands for unlimited depth (MLlib's deepest tree, 30 levels). The split
-    minimum is recorded with each draw; MLlib trees have no split-size limit, only the leaf minimum.
+    ``max_depth`` -1 stands for unlimited depth (MLlib's deepest tree, 30 levels).
     """
     train, _, _ = _prepared(spark, root)
     rows = random_search(train, search_draws())
@@ -509,8 +512,9 @@ def loan_approval(spark: SparkSession, root: str, with_reports: bool = True) ->
     saved in a numbered version folder, and holdout rows scored by the reloaded model."""
     if with_reports:
         out = new_output_dir(spark, "loan_approval")
-        loan_model_comparison(spark, root).write.parquet(f"{out}/model_comparison")
-        loan_random_search(spark, root).write.parquet(f"{out}/random_search")
+        reports = {"model_comparison": loan_model_comparison, "random_search": loan_random_search}
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda name: reports[name](spark, root).write.parquet(f"{out}/{name}"), reports))
     _, path, cleaned = fit_approval_model(spark, root)
     reloaded = PipelineModel.load(path)
     hold = cleaned.where(F.col("holdout")).drop("holdout")
