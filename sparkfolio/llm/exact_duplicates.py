@@ -27,6 +27,9 @@ LONGEST_CHUNK = 1 << 16
 #: Bytes of an identifier; the next length is used when the one before confuses two chunks.
 ID_BYTES = (8, 16, 32)
 
+#: A group with more than one in this many rows is joined by broadcast, not in one task; there are always fewer such groups.
+LARGE_GROUPS = 1000
+
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -79,7 +82,11 @@ def equal_texts(docs: DataFrame) -> DataFrame:
             break
     named = recipes.withColumn("recipe", F.transform("chunks", lambda c: F.substring(c, 1, size)))
     groups = named.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return named.join(groups, "recipe").select(
+    groups = reliable_checkpoint(groups)
+    rows = groups.agg(F.sum("group_size")).first()[0] or 0
+    large = F.broadcast(groups.where(F.col("group_size") * LARGE_GROUPS > rows))  # fewer than LARGE_GROUPS rows
+    found = named.join(large, "recipe").unionByName(named.join(large, "recipe", "left_anti").join(groups, "recipe"))
+    return found.select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", F.size("chunks").alias("n_chunks")
     )
 
