@@ -29,6 +29,8 @@ ID_BYTES = (8, 16, 32)
 
 #: A group with more than one in this many rows is joined by broadcast, not in one task; there are always fewer such groups.
 LARGE_GROUPS = 1000
+#: Ids of dropped rows are broadcast to the texts up to this many (8 bytes each), else both are shuffled.
+BROADCAST_ROWS = 500_000
 
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -93,7 +95,13 @@ def equal_texts(docs: DataFrame) -> DataFrame:
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, the one with the largest ``doc_id``."""
-    stay = equal_texts(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
+    found = reliable_checkpoint(equal_texts(docs).select("doc_id", "kept", "text_sha256"))
+    if found.groupBy("doc_id").count().where("count > 1").isEmpty():  # an id names one row, so the texts need not be hashed again
+        leave = found.where("not kept").select(F.col("doc_id").alias("_leaving"))
+        if leave.count() <= BROADCAST_ROWS:
+            leave = F.broadcast(leave)
+        return docs.join(leave, docs.doc_id.eqNullSafe(leave._leaving), "left_anti")
+    stay = found.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
     lowered = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     marked = docs.withColumn("_text_sha", F.sha2(lowered.cast("binary"), 256))
     kept = marked.join(stay, marked.doc_id.eqNullSafe(stay._id) & (marked._text_sha == stay._sha), "left_semi")

@@ -92,9 +92,10 @@ def test_equal_texts(docs, texts):
         own = groups[low[r.doc_id]]
         assert (r.keep_id, r.group_size, r.kept) == (max(own), len(own), r.doc_id == max(own))
         assert r.text_sha256 == hashlib.sha256(low[r.doc_id]).hexdigest()
-    kept = exact_duplicates.drop_equal_texts(docs.union(docs))
-    assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(map(max, groups.values()))
+    for rows in (docs, docs.union(docs)):
+        kept = exact_duplicates.drop_equal_texts(rows)
+        assert kept.columns == docs.columns
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(map(max, groups.values()))
 
 
 def test_packing_keeps_every_token_and_pads_nothing(docs, texts):
