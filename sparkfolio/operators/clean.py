@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from sparkfolio.operators.profile import exact_percentiles
 
@@ -77,3 +78,8 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill NULLs with the column mean (unrounded); integer columns become doubles."""
     row = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(row[c])) for c in cols})
+
+
+def columns_of_type(df: DataFrame, *kinds: type[DataType]) -> list[str]:
+    """Names of the columns whose type is one of ``kinds`` or derived from it, in table order."""
+    return [field.name for field in df.schema if isinstance(field.dataType, kinds)]

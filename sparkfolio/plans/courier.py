@@ -183,6 +183,37 @@ def courier_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL
 
+def courier_billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every order of the seller or the courier, with its lines and bills: never billed, billed again, or unknown."""
+    lines, _, invoices, _ = _inputs(spark, root)
+    ours = distinct_lines(lines).select(F.col("extern_order_no").alias("order_id"), F.lit(1).alias("line"), F.lit(0).alias("bill"), F.lit(0.0).alias("amount"))
+    theirs = invoices.select("order_id", F.lit(0).alias("line"), F.lit(1).alias("bill"), F.coalesce("billing_amount", F.lit(0.0)).alias("amount"))
+    orders = ours.union(theirs).groupBy("order_id").agg(F.sum("line").alias("lines"), F.sum("bill").alias("bills"), F.sum("amount").alias("billed_amount"))
+    status = F.when(F.col("lines") == 0, "unknown order").when(F.col("bills") == 0, "unbilled").when(F.col("bills") == 1, "billed once")
+    return orders.withColumn("status", status.otherwise("billed repeatedly"))
+
+
+def courier_overcharge_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many airway bills were charged correctly, too much or too little, or could not be priced, and the amounts."""
+    _, _, invoices, zones = _inputs(spark, root)
+    courier_w = F.round(F.col("charged_weight") * 1000).cast("bigint")
+    bills = seller_zones(invoices, zones).withColumn("courier_slab_g", ceil_to_slab(courier_w, _rate(F.col("zone_courier"), "slab")))
+    grain = ["awb_code", "order_id", "zone_seller", "zone_courier", "courier_slab_g", "billing_amount"]
+    audit = courier_charge_audit(spark, root).withColumnRenamed("billed_amount", "billing_amount")
+    audit = audit.select(*[F.col(c).alias(f"__{c}") for c in grain], "expected_charge", F.round("difference", 2).alias("__off"))
+    same = F.lit(True)
+    for c in grain:
+        same = same & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    status = F.when(F.col("__off") > 0, "overcharged").when(F.col("__off") < 0, "undercharged").when(F.col("__off") == 0, "correct").otherwise("unpriced")
+    found = bills.join(audit, same, "left").groupBy(status.alias("status")).agg(
+        F.count("*").alias("bills"), F.sum("billing_amount").alias("billed_amount"), F.sum("expected_charge").alias("expected_charge")
+    )
+    every = spark.createDataFrame([(s,) for s in ("overcharged", "undercharged", "correct", "unpriced")], "status string")
+    amounts = every.join(found, "status", "left").fillna(0, ["bills", "billed_amount", "expected_charge"])
+    expected = F.when(F.col("status") != "unpriced", F.col("expected_charge"))
+    return amounts.select("status", "bills", "billed_amount", expected.alias("expected_charge"), (F.col("billed_amount") - expected).alias("difference"))
+
+
 _RATES_SQL = """
 WITH rates(zone, slab, fwd_fixed, fwd_extra, rto_fixed, rto_extra) AS (
   VALUES ('a', 250, 31, 24, 15, 24), ('b', 500, 36, 29, 21, 29), ('c', 750, 42, 37, 30, 37),
@@ -285,3 +316,13 @@ def ingest_workbooks(spark: SparkSession, workbook_root: str) -> dict[str, str]:
         df.write.parquet(f"{out}/{table}")
         written[table] = f"{out}/{table}"
     return written
+
+COURIER_BILLING_RECONCILIATION_SQL = """
+WITH ours AS (
+    SELECT extern_order_no AS order_id, count(*) AS lines
+    FROM (SELECT DISTINCT extern_order_no, trim(sku), order_qty, payment_mode, item_price_per_qty FROM order_lines) GROUP BY 1
+), theirs AS (SELECT order_id, count(*) AS bills, sum(billing_amount) AS billed_amount FROM courier_invoices GROUP BY 1)
+SELECT coalesce(o.order_id, t.order_id) AS order_id, coalesce(lines, 0) AS lines, coalesce(bills, 0) AS bills, coalesce(billed_amount, 0) AS billed_amount,
+    CASE WHEN lines IS NULL THEN 'unknown order' WHEN bills IS NULL THEN 'unbilled' WHEN bills = 1 THEN 'billed once' ELSE 'billed repeatedly' END AS status
+FROM ours o FULL JOIN theirs t ON o.order_id IS NOT DISTINCT FROM t.order_id
+"""

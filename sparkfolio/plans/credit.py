@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from sparkfolio.operators.clean import iqr_fences, iqr_nullify, mode_values, within
+from sparkfolio.operators.clean import columns_of_type, iqr_fences, iqr_nullify, mode_values, within
 from sparkfolio.operators.features import chi2_select, map_encode
 from sparkfolio.operators.profile import corr_pairs, long_values
 from sparkfolio.operators.models import assemble, logistic, random_forest
 from sparkfolio.session import new_output_dir, reliable_checkpoint
-from sparkfolio.sources.tables import read_table
+from sparkfolio.sources.tables import read_table, table_path
 
 REQUIRED = ["duration", "credit_amount", "savings_status", "employment", "property_magnitude"]
 SEQUENTIAL_TRIM = ["credit_amount", "installment_commitment", "residence_since", "age", "num_dependents",
@@ -84,6 +85,16 @@ def is_holdout(c="customer_id") -> F.Column:
 # --------------------------------------------------------------------------- jobs
 
 
+def credit_split_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """The numeric columns of the credit table; its text columns are written, with the customer id, as a second table.
+
+    Columns go by the types in the file, so a new one needs no change here.
+    """
+    raw = spark.read.parquet(table_path(root, "credit_customers"))
+    raw.select("customer_id", *columns_of_type(raw, StringType)).write.parquet(new_output_dir(spark, "credit_text_columns"))
+    return raw.select(columns_of_type(raw, NumericType))
+
+
 def credit_clean_features(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned credit customers, category texts unchanged."""
     return clean_customers(_customers(spark, root))
@@ -227,3 +238,8 @@ def credit_classification(spark: SparkSession, root: str) -> DataFrame:
     result = outputs[0].unionByName(outputs[1])
     result.write.parquet(f"{out}/predictions")
     return spark.read.schema(result.schema).parquet(f"{out}/predictions")
+
+CREDIT_SPLIT_BY_TYPE_SQL = """
+SELECT customer_id, duration, credit_amount, installment_commitment, residence_since, age, num_dependents, spend_debit_card, bureau_score
+FROM credit_customers
+"""

@@ -44,6 +44,7 @@ from sparkfolio.operators.models import (
     stratified_folds,
 )
 from sparkfolio.operators.profile import describe_categorical, describe_numeric, long_values, shape_stats
+from sparkfolio.operators.ranking import with_positions
 from sparkfolio.session import new_output_dir, reliable_checkpoint, shared_dir
 from sparkfolio.sources.store import save_model
 from sparkfolio.sources.tables import read_table
@@ -321,7 +322,7 @@ def model_frame(spark: SparkSession, root: str):
 
 
 def _status(code) -> F.Column:
-    return F.when(code == 1, F.lit("Y")).otherwise(F.lit("N"))
+    return F.when(code == 1, F.lit("Y")).when(code == 0, F.lit("N"))
 
 
 def _knn_spec() -> KnnSpec:
@@ -414,6 +415,23 @@ def loan_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, cv_accuracy double, cv_std double, train_accuracy double, holdout_accuracy double")
 
 
+def loan_cv_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five folds of the training applications: consecutive fifths of each loan status by loan id."""
+    train = encode_applications(clean_applications(_loans(spark, root))).where(~is_holdout()).select("loan_id", LABEL)
+    placed = with_positions(train, LABEL, ["loan_id"])
+    return placed.select("loan_id", LABEL, F.floor(F.col("position") * 5 / F.col("group_size")).cast("int").alias("fold"))
+
+
+LOAN_CV_FOLDS_SQL = f"""
+WITH clean AS ({LOAN_CLEAN_FEATURES_SQL}), train AS (
+    SELECT loan_id, loan_status FROM clean WHERE CAST(regexp_replace(loan_id, '[^0-9]', '', 'g') AS BIGINT) % 5 <> 0
+)
+SELECT loan_id, loan_status,
+    CAST(floor(5 * (row_number() OVER (PARTITION BY loan_status ORDER BY loan_id) - 1) / count(*) OVER (PARTITION BY loan_status)) AS INT) AS fold
+FROM train
+"""
+
+
 def search_draws(n: int = SEARCH_DRAWS, seed: int = SEARCH_SEED) -> list[dict]:
     """``n`` distinct seeded draws from the forest search space."""
     rng = random.Random(seed)

@@ -17,11 +17,13 @@ from sparkfolio.operators.recommend import (
     item_knn_predict,
     item_similarity as similarity_of,
     rating_set,
+    recommend_items,
     residuals,
     svd_item_factors,
 )
 from sparkfolio.session import new_output_dir
-from sparkfolio.sources.tables import read_table
+from sparkfolio.sources.tables import SCHEMAS, read_table, table_path
+from sparkfolio.streaming.latest_ratings import follow_ratings
 
 MIN_RATINGS = 50
 TEST_TS_DIGITS = (0, 1, 2)
@@ -33,6 +35,7 @@ FACTOR_RANK = 10
 SEED_PRODUCTS = 5
 MIN_CORR = 0.75
 SIMILAR_K = 20
+RECOMMENDED = 20
 
 
 def _ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -194,6 +197,30 @@ def item_knn_recommender(spark: SparkSession, root: str) -> DataFrame:
     ).select("test_pairs", F.lit(n_train).cast("bigint").alias("train_pairs"), "rmse", "mae")
 
 
+def current_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's latest rating of each product, taken in as a stream of files."""
+    out = new_output_dir(spark, "current_ratings")
+    arrivals = table_path(root, "{product_ratings}")  # a pattern, as a stream cannot read the path of a single file
+    return follow_ratings(spark, arrivals, SCHEMAS["product_ratings"], f"{out}/table", f"{out}/progress")
+
+
+CURRENT_RATINGS_SQL = """
+SELECT user_id, product_id, rating, ts FROM product_ratings
+QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY ts DESC NULLS LAST, rating DESC NULLS LAST) = 1
+"""
+
+
+def user_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For every user the 20 unrated products that similar rated ones speak for most, written as a table."""
+    rated = active_items(_pairs(spark, root), MIN_RATINGS)
+    mu, b_u, b_i = fit_baselines(rated)
+    sims = similarity_of(residuals(rated, mu, b_u, b_i), SIM_SHRINKAGE)
+    out = new_output_dir(spark, "user_recommendations")
+    best = recommend_items(rated, sims, NEIGHBOURS, RECOMMENDED)
+    best.write.parquet(out)
+    return spark.read.schema(best.schema).parquet(out)
+
+
 def item_factors(spark: SparkSession, root: str) -> DataFrame:
     """Ten SVD factor values per product of the product x user rating matrix."""
     return svd_item_factors(_pairs(spark, root), FACTOR_RANK)

@@ -227,6 +227,32 @@ def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return preds
 
 
+def sentiment_report(scored: DataFrame) -> DataFrame:
+    """One row of counts and metrics for ``scored(label, predicted, probability)``; null metrics where they are undefined."""
+    cell = lambda label, predicted: F.count_if((F.col("label") == label) & (F.col("predicted") == predicted))
+    cells = scored.agg(
+        F.count("*").alias("test_reviews"), cell(0, 0).alias("true_negative"), cell(0, 1).alias("false_positive"),
+        cell(1, 0).alias("false_negative"), cell(1, 1).alias("true_positive"),
+    )
+    wrong = F.col("false_positive") + F.col("false_negative")
+
+    def weighted(hits: str, missed: str) -> F.Column:
+        f1 = F.coalesce(F.try_divide(2.0 * F.col(hits), 2.0 * F.col(hits) + wrong), F.lit(0.0))
+        return f1 * (F.col(hits) + F.col(missed))
+
+    f1 = F.try_divide(weighted("true_negative", "false_positive") + weighted("true_positive", "false_negative"), F.col("test_reviews"))
+    precision = F.try_divide((F.col("true_negative") + F.col("true_positive")).cast("double"), F.col("test_reviews"))
+    auc = roc_auc(scored, "label", "probability").select(F.col("auc").alias("roc_auc"))
+    return cells.withColumns({"precision_micro": precision, "f1_weighted": f1}).join(auc, how="cross").select(  # one row each
+        *cells.columns, "precision_micro", "roc_auc", "f1_weighted"
+    )
+
+
+def review_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion matrix, micro precision, ROC AUC and weighted F1 of the sentiment model on test reviews."""
+    return sentiment_report(review_sentiment(spark, root))
+
+
 def review_term_weights(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary terms ranked by the magnitude of their learned weight."""
     fit = fit_sentiment(spark, root)
