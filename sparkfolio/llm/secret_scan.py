@@ -93,7 +93,7 @@ def labelled_tokens(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     caught = [F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for pattern, group, _ in FORMS.values()]
     random = docs.select(F.explode(F.concat(*caught)).alias("token")).where("length(token) >= 16")
-    plain = docs.select(F.explode(F.slice(F.regexp_extract_all(text, F.lit(r"(?<!\S)[A-Za-z_.-]{8,}(?!\S)"), F.lit(0)), 1, 20)).alias("token"))
+    plain = docs.select(F.explode(F.regexp_extract_all(text, F.lit(r"(?<!\S)[A-Za-z_.-]{8,}(?!\S)"), F.lit(0))).alias("token"))
     pick = lambda rows, label: rows.orderBy(F.xxhash64("token"), "token").limit(LABELLED_TOKENS).withColumn("random", F.lit(label))
     return pick(random, True).union(pick(plain, False))
 
