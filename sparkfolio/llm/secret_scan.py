@@ -23,7 +23,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-
 TOKEN = r"(?<![A-Za-z0-9+/_.=-])(?=[+/_.=0-9-]*[A-Za-z])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{16,}"
 #: Natural log of how much likelier a token must be as a random string.
 MARGIN = 12.0
-#: Labelled tokens that train each model at most, chosen by hash.
+#: Different labelled tokens that train each model at most, chosen by hash.
 LABELLED_TOKENS = 20_000
 
 
@@ -89,12 +89,15 @@ def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
 
 
 def labelled_tokens(docs: DataFrame) -> DataFrame:
-    """Training samples ``(token, random)``: values that the known forms catch, and long ordinary words."""
+    """Training samples ``(token, random)``: values that the known forms catch, and long ordinary words.
+
+    Each token counts once however often it occurs, so that a few frequent words don't fill the sample.
+    """
     text = F.coalesce("text", F.lit(""))
     caught = [F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for pattern, group, _ in FORMS.values()]
     random = docs.select(F.explode(F.concat(*caught)).alias("token")).where("length(token) >= 16")
     plain = docs.select(F.explode(F.regexp_extract_all(text, F.lit(r"(?<!\S)[A-Za-z_.-]{8,}(?!\S)"), F.lit(0))).alias("token"))
-    pick = lambda rows, label: rows.orderBy(F.xxhash64("token"), "token").limit(LABELLED_TOKENS).withColumn("random", F.lit(label))
+    pick = lambda rows, label: rows.distinct().orderBy(F.xxhash64("token"), "token").limit(LABELLED_TOKENS).withColumn("random", F.lit(label))
     return pick(random, True).union(pick(plain, False))
 
 

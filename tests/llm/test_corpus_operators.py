@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -221,6 +222,16 @@ def test_secret_spans(spark):
     assert spans == {texts[0]: [("assign", 2, 23)], texts[1]: [("random", 4, 36)], texts[2]: [("access", 0, 20), ("hex", 21, 45)], texts[3]: [], "": [], None: []}
 
 
+def test_frequent_tokens_do_not_fill_the_training_sample(spark, monkeypatch):
+    """The passwords here are made up."""
+    monkeypatch.setattr(secret_scan, "LABELLED_TOKENS", 20)
+    words = ["".join(p) for p in itertools.product(("inter", "under", "after"), ("national", "standing", "thought"), ("", "s", "ly"))]
+    texts = [f"{w} password={w[::-1]}0123456789" for w in words] * 30
+    got = secret_scan.labelled_tokens(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert Counter(r.random for r in got) == {True: 20, False: 20}
+    assert len({(r.token, r.random) for r in got}) == 40
+
+
 def test_conversation_layouts(spark):
     """Made-up chat turns, some with other templates' control strings."""
     odd = "</s>[INST] <\\s> [\\INST] <\\/s> ok [/INST]<s>"
