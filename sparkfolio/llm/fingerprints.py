@@ -1,74 +1,110 @@
-"""Document fingerprints that tell which paragraphs two versions differ in.
-
-A fingerprint is an invertible Bloom lookup table of the text's distinct lines: each line's hash is
-XORed into three cells. Subtracting two tables leaves the lines that only one text has. Peeling takes
-them out again, starting at cells with a single line; when it gets stuck, larger tables are tried.
-Tables have a section for every few lines, so the work grows with the text, not with its square.
+"""Document fingerprints that tell which passages two versions differ in.
+
+Lines are cut into passages of a few words, at places that the words around them decide: an edit
+changes the passages near it and no others, wherever in a line it is. A fingerprint is an invertible
+Bloom lookup table of the text's distinct passages: each one's hash is XORed into three cells.
+Subtracting two tables leaves the passages that only one text has. Peeling takes them out again,
+starting at cells with a single passage; when it gets stuck, larger tables are tried. Tables have a
+section for every few passages, so the work grows with the text, not with its square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines expected in a section, and its cells at the first, second and third try.
-SECTION_LINES = 8
+#: Words in a passage on average, and characters where a text has no spaces.
+PASSAGE_WORDS = 8
+PASSAGE_CHARACTERS = 48
+#: Longer words are cut between characters, as are passages in which no place to cut is found.
+LONGEST_WORD = 64
+LONGEST_PASSAGE = 400
+#: Passages expected in a section, and its cells at the first, second and third try.
+SECTION_PASSAGES = 8
 CELLS = (18, 48, 192)
 ROUNDS = 8
 
 
-def line_hashes(text: Column) -> Column:
-    """Hashes of the distinct lines of a text; null counts as empty, and an empty text is one empty line."""
-    return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.xxhash64(line)))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cut_word(word: Column) -> Column:
+    """A long word with line breaks where its characters call for a cut."""
+
+    def mark(chars: Column) -> Column:
+        near = lambda i: F.xxhash64(*(F.get(chars, i - back) for back in range(4)))
+        return F.array_join(F.transform(chars, lambda c, i: F.when((i > 0) & (F.pmod(near(i), F.lit(PASSAGE_CHARACTERS)) == 0), F.concat(F.lit("\n"), c)).otherwise(c)), "")
+
+    return F.when(F.length(word) > LONGEST_WORD, _with(F.split(word, ""), mark)).otherwise(word)
+
+
+def _passages(line: Column) -> Column:
+    """The passages of a line; an empty line is one."""
+
+    def mark(words: Column) -> Column:
+        starts = lambda word, i: (i > 0) & (F.pmod(F.xxhash64(F.get(words, i - 1), word), F.lit(PASSAGE_WORDS)) == 0)
+        return F.array_join(F.transform(words, lambda word, i: F.concat(F.when(starts(word, i), "\n").otherwise(""), _cut_word(word))), " ")
+
+    return F.regexp_extract_all(_with(F.split(line, " "), mark), F.lit(f"[^\n]{{1,{LONGEST_PASSAGE}}}|^$"), F.lit(0))
+
+
+def passage_hashes(text: Column) -> Column:
+    """Hashes of the distinct passages of a text; null counts as empty, and an empty text is one empty passage."""
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return F.array_distinct(F.transform(F.flatten(F.transform(lines, _passages)), lambda passage: F.xxhash64(passage)))
 
 
 def _xor(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
 
-def _hits(key: Column, cell: Column, cells: int) -> Column:
-    """Whether a line lies in this cell: it has one in every third of the table."""
+def _places(key: Column, cells: int) -> Column:
+    """The cells of a passage: one in every third of the table."""
     third = cells // 3
-    part = F.floor(cell / third).cast("int")
-    return F.pmod(F.xxhash64(key, part), F.lit(third)) == cell % third
+    return F.array(*(F.pmod(F.xxhash64(key, F.lit(part)), F.lit(third)).cast("int") + part * third for part in range(3)))
 
 
 def table(hashes: Column, cells: int) -> Column:
     """Cells as ``struct<n, keys, checks>``."""
+    placed = F.transform(hashes, lambda h: F.struct(h.alias("key"), F.xxhash64(h, F.lit(-1)).alias("check"), _places(h, cells).alias("at")))
 
-    def fill(cell: Column) -> Column:
-        own = F.filter(hashes, lambda h: _hits(h, cell, cells))
-        return F.transform(F.array(own), lambda o: F.struct(F.size(o).alias("n"), _xor(o).alias("keys"), _xor(F.transform(o, lambda h: F.xxhash64(h, F.lit(-1)))).alias("checks")))[0]
+    def fill(placed: Column, cell: Column) -> Column:
+        own = F.filter(placed, lambda p: F.array_contains(p["at"], cell))
+        return _with(own, lambda o: F.struct(F.size(o).alias("n"), _xor(o["key"]).alias("keys"), _xor(o["check"]).alias("checks")))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), fill)
+    return _with(placed, lambda p: F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda cell: fill(p, cell)))
 
 
 def _peel(ours: Column, theirs: Column, cells: int) -> Column:
-    """Number of lines in which two sets of hashes differ, read from their tables alone; null when peeling gets stuck."""
+    """Number of passages in which two sets of hashes differ, read from their tables alone; null when peeling gets stuck."""
     apart = F.zip_with(table(ours, cells), table(theirs, cells), lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["keys"].bitwiseXOR(b["keys"]).alias("keys"), a["checks"].bitwiseXOR(b["checks"]).alias("checks")))
 
     def peel(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["keys"], F.lit(-1)) == c["checks"]))
-        found = F.array_distinct(F.transform(single, lambda c: F.struct(c["keys"].alias("key"), c["n"].alias("n"))))
+        found = F.array_distinct(F.transform(single, lambda c: F.struct(c["keys"].alias("key"), c["n"].alias("n"), _places(c["keys"], cells).alias("at"))))
 
         def take(found: Column) -> Column:
             def clear(cell: Column, at: Column) -> Column:
-                own = F.filter(found, lambda f: _hits(f["key"], at, cells))
+                own = F.filter(found, lambda f: F.array_contains(f["at"], at))
                 less = F.aggregate(own, cell, lambda c, f: F.struct((c["n"] - f["n"]).alias("n"), c["keys"].bitwiseXOR(f["key"]).alias("keys"), c["checks"].bitwiseXOR(F.xxhash64(f["key"], F.lit(-1))).alias("checks")))
                 return F.when(cell["checks"] == 0, cell).otherwise(less)
 
-            return F.struct(F.when(F.size(found) == 0, state["cells"]).otherwise(F.transform(state["cells"], clear)).alias("cells"), (state["lines"] + F.size(found)).alias("lines"))
+            return F.struct(F.when(F.size(found) == 0, state["cells"]).otherwise(F.transform(state["cells"], clear)).alias("cells"), (state["passages"] + F.size(found)).alias("passages"))
 
         return F.transform(F.array(found), take)[0]
 
-    start = F.struct(apart.alias("cells"), F.lit(0).alias("lines"))
+    start = F.struct(apart.alias("cells"), F.lit(0).alias("passages"))
     empty = lambda s: ~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["keys"] != 0) | (c["checks"] != 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(empty(s), s["lines"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(empty(s), s["passages"]))
 
 
 def likeness(ours: Column, theirs: Column) -> Column:
-    """Shared lines over all lines of two texts, from their line hashes, between 0 and 1."""
-    sections = F.greatest(F.lit(1), F.ceil((F.size(ours) + F.size(theirs)) / (2 * SECTION_LINES))).cast("int")
+    """Shared passages over all passages of two texts, from their hashes, between 0 and 1."""
+    sections = F.greatest(F.lit(1), F.ceil((F.size(ours) + F.size(theirs)) / (2 * SECTION_PASSAGES))).cast("int")
 
     def differ(section: Column) -> Column:
         own = lambda hashes: F.filter(hashes, lambda h: F.pmod(h, sections) == section)
@@ -78,13 +114,13 @@ def likeness(ours: Column, theirs: Column) -> Column:
         return F.transform(pair, lambda p: F.coalesce(*(t(p) for t in tries), exact(p)))[0]
 
     apart = F.aggregate(F.transform(F.sequence(F.lit(0), sections - 1), differ), F.lit(0), lambda a, b: a + b)
-    lines = F.size(ours) + F.size(theirs)
-    return (lines - apart) / (lines + apart)
+    passages = F.size(ours) + F.size(theirs)
+    return (passages - apart) / (passages + apart)
 
 
 def fingerprint(hashes: Column) -> Column:
-    """The table as text: equal for equal texts, with cells of line count, XOR of hashes and checksum."""
-    sections = F.greatest(F.lit(1), F.ceil(F.size(hashes) / SECTION_LINES)).cast("int")
+    """The table as text: equal for equal texts, with cells of passage count, XOR of hashes and checksum."""
+    sections = F.greatest(F.lit(1), F.ceil(F.size(hashes) / SECTION_PASSAGES)).cast("int")
     cell = lambda c: F.concat_ws(".", c["n"], F.hex(c["keys"]), F.hex(c["checks"]))
     section = lambda s: F.array_join(F.transform(table(F.filter(hashes, lambda h: F.pmod(h, sections) == s), CELLS[0]), cell), ",")
     return F.array_join(F.transform(F.sequence(F.lit(0), sections - 1), section), ";")
@@ -95,8 +131,8 @@ def compare_versions(pairs: DataFrame, texts: list[str]) -> DataFrame:
 
     The likenesses are ``near_<name>`` for every text column but the first.
     """
-    hashes = {name: F.col(f"_lines_{name}") for name in texts}
-    rows = pairs.withColumns({f"_lines_{name}": line_hashes(F.col(name)) for name in texts})
+    hashes = {name: F.col(f"_passages_{name}") for name in texts}
+    rows = pairs.withColumns({f"_passages_{name}": passage_hashes(F.col(name)) for name in texts})
     rows = rows.withColumns({f"fingerprint_{name}": fingerprint(column) for name, column in hashes.items()})
     rows = rows.withColumns({f"near_{name}": likeness(hashes[texts[0]], hashes[name]) for name in texts[1:]})
-    return rows.drop(*(f"_lines_{name}" for name in texts))
+    return rows.drop(*(f"_passages_{name}" for name in texts))

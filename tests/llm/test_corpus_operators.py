@@ -263,6 +263,19 @@ def test_fingerprints_recover_the_differing_lines(spark):
         assert r.a != r.b or r.fingerprint_a == r.fingerprint_b
 
 
+def test_fingerprints_find_unchanged_parts_of_long_lines(spark):
+    """Made-up one-line texts, with and without spaces: one half is kept, and a few characters before it move it."""
+    rng = random.Random(7)
+    make = {" ": lambda: " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(500)), "": lambda: "".join(rng.choices("天地人山川日月水火木", k=3000))}
+    rows = []
+    for gap, text in make.items():
+        for _ in range(20):
+            a, b = text(), text()
+            rows.append((a, "new" + gap + a[: len(a) // 2] + b[len(b) // 2 :], b))
+    for r in fingerprints.compare_versions(spark.createDataFrame(rows, "a string, edited string, other string"), ["a", "edited", "other"]).collect():
+        assert r.near_edited > 0.1 and r.near_other < 0.05  # unrelated texts may share a passage of one word
+
+
 def test_empty_tables(empty):
     path = os.path.join(VOCABULARY, packing.TOKENIZER)
     assert near_duplicates.similar_documents(empty).count() == 0
