@@ -176,6 +176,15 @@ def test_quality_ranks_held_out_documents(spark):
     assert quality.drop_poor_documents(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_quality_threshold_follows_the_share_of_all_labels(spark, monkeypatch):
+    """Made-up texts of one kind, a tenth of them labelled poor: about a tenth is dropped, however few train the model."""
+    monkeypatch.setattr(quality, "LABELLED_DOCUMENTS", 60)
+    rng = random.Random(8)
+    rows = [(i, " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(60)), int(i % 10 > 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    assert quality.drop_poor_documents(docs.drop("quality"), docs.select("doc_id", "quality")).count() > 450
+
+
 def test_mixing_repeats_small_sources_within_the_limit(docs, texts):
     drawn = mixing.mix_sources(docs, entropy=1.0, repeats=2.0).collect()
     times = Counter(r.doc_id for r in drawn)
