@@ -41,7 +41,10 @@ SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
-    """The vocabulary, which of its ids end a run of letters, digits or signs, and the ids of words met before."""
+    """The vocabulary, which of its ids end a run of letters, digits or signs, and the ids of words met before.
+
+    Its special tokens count as plain text here; ``tokenise`` parts texts at them.
+    """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
@@ -56,7 +59,7 @@ def _encode_words(words: list[str], path: str) -> list[bytes]:
     out = {}
     for k in range(0, len(plain), 4096):
         part = plain[k : k + 4096]
-        ids = np.array(tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
         stops = (4 * (np.flatnonzero(ends[ids]) + 1)).tolist()
         if len(stops) == len(part):
             raw = ids.tobytes()
@@ -89,6 +92,31 @@ def encode_texts(texts: list[str], path: str) -> list[bytes]:
     return out
 
 
+def _encode_parts(text: str, special: dict[str, bytes], path: str) -> bytes:
+    """Ids of a text that holds special tokens, which part it before anything else happens."""
+    parts = re.split("(" + "|".join(map(re.escape, special)) + ")", text)
+    return b"".join(special[part] if k % 2 else encode_texts([part], path)[0] for k, part in enumerate(parts))
+
+
+def tokenise(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[int | None, bytes]]:
+    """Id and token ids of every document, ``end_id`` last; null texts count as empty."""
+    end = np.array([end_id], dtype="<u4").tobytes()
+    added = _tokenizer(path)[0].get_added_tokens_decoder()
+    special = {token.content: np.array([i], dtype="<u4").tobytes() for i, token in added.items() if token.special}
+    for batch in batches:
+        for row, stop, data, offsets in text_blocks(batch.column("text"), 1 << 21):
+            combining = ((data == 0xCC) | (data == 0xCD)).any()  # marks may join a capital and its small letter differently
+            cuts = list(zip(offsets[:-1].tolist(), offsets[1:].tolist()))
+            raw = data.tobytes()
+            lower = raw if combining else LOWER[data].tobytes()
+            encoded = encode_texts([lower[a:b].decode("utf-8", "replace") for a, b in cuts], path)
+            if any(token.encode() in raw for token in special):
+                for k, text in enumerate(raw[a:b].decode("utf-8", "replace") for a, b in cuts):
+                    if any(token in text for token in special):
+                        encoded[k] = _encode_parts(text, special, path)
+            yield from zip(batch.column("doc_id").slice(row, stop - row).to_pylist(), (ids + end for ids in encoded))
+
+
 def assign(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Place all tokens of documents of these lengths: ``(document, start, length, sequence, offset)`` for each piece.
 
@@ -122,7 +150,6 @@ def assign(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int,
 
 def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() << 36
-    end = np.array([end_id], dtype="<u4").tobytes()
     docs: list[tuple[int | None, bytes]] = []
     held = 0
 
@@ -139,17 +166,11 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: i
         docs.clear()
         held = 0
 
-    for batch in batches:
-        for row, stop, data, offsets in text_blocks(batch.column("text"), 1 << 21):
-            combining = ((data == 0xCC) | (data == 0xCD)).any()  # marks may join a capital and its small letter differently
-            raw = (data if combining else LOWER[data]).tobytes()
-            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            ids = batch.column("doc_id").slice(row, stop - row).to_pylist()
-            for doc_id, tokens in zip(ids, encode_texts(texts, path)):
-                docs.append((doc_id, tokens + end))
-                held += len(tokens) // 4 + 1
-            if held >= GROUP_TOKENS:
-                yield from flush()
+    for doc_id, tokens in tokenise(batches, path, end_id):
+        docs.append((doc_id, tokens))
+        held += len(tokens) // 4
+        if held >= GROUP_TOKENS:
+            yield from flush()
     if docs:
         yield from flush()
 
