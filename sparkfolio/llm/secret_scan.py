@@ -19,8 +19,8 @@ FORMS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
-#: Long tokens with both letters and digits are judged by the models.
-TOKEN = r"(?<![A-Za-z0-9+/_.=-])(?=[+/_.=0-9-]*[A-Za-z])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{16,}"
+#: Long tokens with a letter are judged by the models.
+TOKEN = r"(?<![A-Za-z0-9+/_.=-])(?=[+/_.=0-9-]*[A-Za-z])[A-Za-z0-9+/_.=-]{16,}"
 #: Natural log of how much likelier a token must be as a random string.
 MARGIN = 12.0
 #: Different labelled tokens that train each model at most, chosen by hash.
@@ -47,9 +47,11 @@ def learn_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, from ``samples(token, random)``.
 
     The result has one number for each pair of ``ALPHABET``, however many samples there are. Null
-    tokens and labels are left out; without samples all ratios are 0.
+    tokens and labels are left out; without samples all ratios are 0. Ordinary tokens count a second time
+    in capitals, which are rare in texts but no sign of a secret.
     """
     n = len(ALPHABET)
+    samples = samples.select("token", "random").union(samples.where("not random").select(F.upper("token"), "random"))
     chars = samples.where("token is not null and random is not null").select("random", F.split("token", "").alias("c"))
     pairs = chars.select("random", F.explode(F.arrays_zip(F.expr("slice(c, 1, greatest(size(c) - 1, 0))").alias("a"), F.expr("slice(c, 2, greatest(size(c) - 1, 0))").alias("b"))).alias("p"))
     place = lambda c: F.instr(F.lit(ALPHABET), F.col(f"p.{c}")) - 1

@@ -260,6 +260,38 @@ def test_conversation_layouts(spark):
         assert r.learned == ([same[1]["text"]] if r.name else [])
 
 
+def test_layouts_need_only_their_own_fields(spark):
+    """Made-up records with more fields than turns need, and a role that holds a control string."""
+    import json
+
+    records = [
+        ("messages", {"id": 7, "messages": [{"role": "us</s>er", "content": "a", "name": "x"}, {"role": "assistant", "content": None}]}, [("us</s>er", "a"), ("assistant", "")]),
+        ("instruction", {"instruction": "a", "output": "b", "source": {"prompt": "no"}}, [("user", "a"), ("assistant", "b")]),
+        ("system_instruction", {"instruction": "a", "output": "b", "system": "s"}, [("system", "s"), ("user", "a"), ("assistant", "b")]),
+        ("system_prompt", {"prompt": "a", "response": "b", "system": None, "tags": [1]}, [("system", ""), ("user", "a"), ("assistant", "b")]),
+        (None, {"prompt": "a"}, []),
+    ]
+    rows = spark.createDataFrame([(k, json.dumps(record)) for k, (_, record, _) in enumerate(records)], "k int, record string")
+    done = chat_format.format_conversations(rows).select("k", "layout", chat_format.read_turns(F.col("formatted")).alias("back"))
+    assert {r.k: (r.layout, [tuple(t) for t in r.back]) for r in done.collect()} == {k: (name, turns) for k, (name, _, turns) in enumerate(records)}
+    assert chat_format.format_conversations(rows.limit(0)).count() == 0
+
+
+def test_random_keys_of_any_letters_are_found(spark, docs):
+    """The keys here are made up: small letters, capitals with digits 2 to 7, and letters with digits."""
+    rng = random.Random(12)
+    alphabets = {"small": "abcdefghijklmnopqrstuvwxyz", "capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "mixed": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"}
+    key = lambda kind: "".join(rng.choices(alphabets[kind], k=32))
+    words = ["inter", "under", "after", "national", "standing", "thought", "customer", "account", "number", "release", "version", "document", "letter", "system", "manager", "service"]
+    plain = lambda: rng.choice("_-.").join(rng.choices(words, k=4))
+    samples = [(key("mixed"), True) for _ in range(1000)] + [(plain(), False) for _ in range(1000)]
+    model = secret_scan.learn_models(spark.createDataFrame(samples, "token string, random boolean"))
+    rows = [(kind, f"see {key(kind)} there") for kind in alphabets for _ in range(100)] + [("plain", f"see {plain()} there") for _ in range(100)]
+    found = Counter(r.kind for r in secret_scan.find_secrets(spark.createDataFrame(rows, "kind string, text string"), model).where("size(secrets) > 0").collect())
+    assert min(found[kind] for kind in alphabets) >= 90 and found["plain"] == 0
+    assert secret_scan.find_secrets(docs.where(F.lit(False)), model).count() == 0
+
+
 def test_fingerprints_recover_the_differing_lines(spark):
     rng = random.Random(4)
     lines = [str(k) for k in range(300)]
