@@ -79,13 +79,12 @@ def _put(digests: Column, cells: Column | None = None) -> Column:
 def _groups(items: Column, key: Callable[[Column], Column], use: Callable[[Column, Column], Column]) -> Column:
     """``use(key, items)`` for each run of neighbours with an equal key."""
 
-    def split(all_: Column) -> Column:
-        n = F.size(all_)
-        firsts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (key(F.get(all_, i)) != key(F.get(all_, i - 1))))
-        run = lambda at, k, starts: use(key(F.get(all_, at)), F.slice(all_, at + 1, F.coalesce(F.get(starts, k + 1), n) - at))
+    def split(all_: Column, keys: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(0), F.size(keys) - 1), lambda i: (i == 0) | (F.get(keys, i) != F.get(keys, i - 1)))
+        run = lambda at, k, starts: use(F.get(keys, at), F.slice(all_, at + 1, F.coalesce(F.get(starts, k + 1), F.size(keys)) - at))
         return _with(firsts, lambda starts: F.transform(starts, lambda at, k: run(at, k, starts)))
 
-    return _with(items, split)
+    return _with(items, lambda all_: _with(F.transform(all_, key), lambda keys: split(all_, keys)))
 
 
 def _bits(digests: Column) -> Column:
@@ -136,7 +135,9 @@ def _subtract(ours: Column, theirs: Column) -> Column:
         bits = F.least(pair["a"]["bits"], pair["b"]["bits"])
         fold = lambda t: F.transform(t["sections"], lambda s: F.struct(_shift(s["section"], t["bits"] - bits).alias("section"), s["n"].alias("n"), s["cells"].alias("cells")))
         add = lambda x, y: F.struct((x["n"] + y["n"]).alias("n"), F.zip_with(x["cells"], y["cells"], lambda c, d: c.bitwiseXOR(d)).alias("cells"))
-        subtract = lambda _, own: _with(F.aggregate(F.slice(own, 2, F.size(own)), F.struct(own[0]["n"].alias("n"), own[0]["cells"].alias("cells")), add), _peel)
+        both = lambda own: F.aggregate(F.slice(own, 2, F.size(own)), F.struct(own[0]["n"].alias("n"), own[0]["cells"].alias("cells")), add)
+        alone = lambda own: F.struct(own[0]["n"].alias("n"), F.lit(0.0).alias("left"))  # only one text has passages there
+        subtract = lambda _, own: F.when(F.size(own) == 1, alone(own)).otherwise(_with(both(own), _peel))
         return _groups(F.array_sort(F.concat(fold(pair["a"]), fold(pair["b"]))), lambda s: s["section"], subtract)
 
     return _with(F.struct(ours.alias("a"), theirs.alias("b")), differ)
@@ -148,7 +149,8 @@ def likeness(ours: Column, theirs: Column, our_digests: Column, their_digests: C
     Texts that differ too much for their tables get larger ones.
     """
     total = lambda peeled: F.aggregate(peeled, F.lit(0.0), lambda n, s: n + s["n"] + s["left"])
-    complete = _with(_subtract(ours, theirs), lambda peeled: F.when(~F.exists(peeled, lambda s: s["left"] > 0), total(peeled)))
+    fits = F.abs(ours["n"] - theirs["n"]) <= ROWS * WIDTH * F.call_function("shiftleft", F.lit(1), F.least(ours["bits"], theirs["bits"]))
+    complete = F.when(fits, _with(_subtract(ours, theirs), lambda peeled: F.when(~F.exists(peeled, lambda s: s["left"] > 0), total(peeled))))
     more = F.greatest(_bits(our_digests), _bits(their_digests)) + LARGER_BITS
     passages = F.size(our_digests) + F.size(their_digests)
     differ = F.coalesce(complete, total(_subtract(table(our_digests, more), table(their_digests, more))))
