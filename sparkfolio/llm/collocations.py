@@ -31,8 +31,8 @@ PARTITION_MASS = 1 << 24
 #: Bits of the filter, as a power of two: 64 MB. More phrases let more rare ones through, to be counted in vain.
 FILTER_POWER = 29
 #: Hashes that a task sorts at once, and different phrases that it counts before it passes them on.
-SORTED_AT_ONCE = 1 << 24
-COUNTED_AT_ONCE = 2_000_000
+SORTED_AT_ONCE = 1 << 23
+COUNTED_AT_ONCE = 400_000
 #: A phrase goes when a longer one around it has at least this percentage of its occurrences.
 CONTAINED_PERCENT = 50
 
@@ -154,7 +154,7 @@ def _count(batches: Iterator[pa.RecordBatch], longest: int, passing: Broadcast,
         return pa.table({"lang": table["lang"], "phrase": table["phrase"], "n": table["n_sum"]})
 
     for batch in batches:
-        for words, begins, spoken, found, names in _phrases(batch, longest, 1 << 22):
+        for words, begins, spoken, found, names in _phrases(batch, longest, 1 << 21):
             for n, (places, hashes) in enumerate(found, 1):
                 at = hashes >> np.uint64(64 - power)
                 places = places[(filter_[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1]
