@@ -27,11 +27,11 @@ from sparkfolio.llm.text_blocks import LOWER, text_blocks, word_hashes
 from sparkfolio.session import new_output_dir
 
 #: Occurrences that one partition summarises, about.
-PARTITION_MASS = 1 << 24
+PARTITION_MASS = 1 << 22
 #: Bits of the filter, as a power of two: 64 MB. More phrases let more rare ones through, to be counted in vain.
 FILTER_POWER = 29
 #: Hashes that a task sorts at once, and different phrases that it counts before it passes them on.
-SORTED_AT_ONCE = 1 << 23
+SORTED_AT_ONCE = 1 << 22
 COUNTED_AT_ONCE = 400_000
 #: A phrase goes when a longer one around it has at least this percentage of its occurrences.
 CONTAINED_PERCENT = 50
