@@ -279,7 +279,8 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, by: Sequence
         (F.col("__lo") + F.col("bin") * width).alias("low"),
         F.when(F.col("bin") == bins - 1, F.col("__hi")).otherwise(F.col("__lo") + (F.col("bin") + 1) * width).alias("high"),
     )
-    raw_bin = F.floor((F.col(value) - F.col("__lo")) / width)
+    # dividing last keeps a value that lies on a bin's edge in that bin
+    raw_bin = F.floor((F.col(value) - F.col("__lo")) * bins / (F.col("__hi") - F.col("__lo")))
     binned = values.where(F.col(value).isNotNull()).join(bounds, keys, "inner").select(
         *keys,
         F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1))).cast("int").alias("bin"),

@@ -284,7 +284,7 @@ INTERACTION_MATRIX_SQL = _SET_SQL + "SELECT product_id, user_id, rating FROM rs"
 PRODUCT_MEAN_HISTOGRAM_SQL = _SET_SQL + """
 , b AS (SELECT min(mean_rating) lo, max(mean_rating) hi FROM summary),
 bins AS (SELECT i AS bin, lo + i * (hi - lo) / 50 AS low, CASE WHEN i = 49 THEN hi ELSE lo + (i + 1) * (hi - lo) / 50 END AS high FROM b, range(0, 50) t(i)),
-c AS (SELECT least(floor((mean_rating - lo) / ((hi - lo) / 50)), 49)::INT AS bin, count(*) AS n FROM summary, b GROUP BY 1)
+c AS (SELECT least(floor((mean_rating - lo) * 50 / (hi - lo)), 49)::INT AS bin, count(*) AS n FROM summary, b GROUP BY 1)
 SELECT bins.bin::INT AS bin, low, high, coalesce(c.n, 0)::BIGINT AS count FROM bins LEFT JOIN c USING (bin)
 """
 

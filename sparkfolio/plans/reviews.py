@@ -22,8 +22,9 @@ from sparkfolio.operators.metrics import classification_report, confusion_matrix
 from sparkfolio.operators.profile import equal_width_histogram
 from sparkfolio.operators.text import fit_vocabulary, noun_lemma_table, smooth_idf, term_counts, tfidf_long, top_ngrams
 from sparkfolio.session import new_output_dir, shared_dir
+from sparkfolio.sources.csv import read_headed_csv
 from sparkfolio.sources.store import load_model, save_model
-from sparkfolio.sources.tables import read_table
+from sparkfolio.sources.tables import SCHEMAS, read_table
 
 POSITIVE_MIN = 7
 NEGATIVE_MAX = 4
@@ -312,3 +313,8 @@ REVIEW_LABELS_SQL = """
 SELECT review_id, ratings, CASE WHEN ratings >= 7 THEN 1 ELSE 0 END::INT AS label
 FROM movie_reviews WHERE reviews IS NOT NULL AND (ratings >= 7 OR ratings <= 4)
 """
+
+
+def load_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Reviews from Latin-1 files with a header, as exported by the review site."""
+    return read_headed_csv(spark, path, SCHEMAS["movie_reviews"], encoding="ISO-8859-1")
