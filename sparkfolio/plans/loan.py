@@ -29,6 +29,7 @@ from sparkfolio.operators.features import (
     standard_scale_fit,
 )
 from sparkfolio.operators.forest_search import read_forest, setting_accuracies
+from sparkfolio.operators.kernel_svm import search_support_vectors
 from sparkfolio.operators.metrics import classification_report, confusion_matrix
 from sparkfolio.operators.models import (
     KnnSpec,
@@ -432,6 +433,19 @@ FROM train
 """
 
 
+SVM_COSTS = [0.25, 0.5, 0.75, 1.0]
+
+
+def loan_svm_search(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold accuracy of linear and radial support-vector classifiers at four costs; the best (ties: linear, smaller cost) is flagged."""
+    scaled, _ = model_frame(spark, root)
+    train = scaled.where(~F.col("holdout")).withColumn(LABEL, F.col(LABEL).cast("double"))
+    folds = loan_cv_folds(spark, root).select("loan_id", "fold").distinct()
+    found = search_support_vectors(train.join(folds, "loan_id"), FEATURES, LABEL, SVM_COSTS)
+    best = max(found, key=lambda row: row[2])  # the first of equals
+    return spark.createDataFrame([(*row, row is best) for row in found], "kernel string, c double, cv_accuracy double, best boolean")
+
+
 def search_draws(n: int = SEARCH_DRAWS, seed: int = SEARCH_SEED) -> list[dict]:
     """``n`` distinct seeded draws from the forest search space."""
     rng = random.Random(seed)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.profile import equal_width_histogram
+from sparkfolio.operators.sampling import sample_rows
 from sparkfolio.operators.recommend import (
     active_items,
     fit_baselines,
@@ -130,18 +131,8 @@ def rating_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ratings_sample(spark: SparkSession, root: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement, repeatable for a seed.
-
-    Identical rows are numbered by occurrence, every physical row gets a seeded hash, and the
-    n smallest hashes are kept (a distributed top-n, never a global sort).
-    """
-    df = _ratings(spark, root)
-    cols = df.columns
-    numbered = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).withColumn(
-        "__occ", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int")))
-    )
-    keyed = numbered.withColumn("__key", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("__occ")))
-    return keyed.orderBy("__key").limit(n).select(*cols)
+    """Exactly min(n, rows) rows without replacement, repeatable for a seed."""
+    return sample_rows(_ratings(spark, root), n, seed)
 
 
 def product_reach_approx(spark: SparkSession, root: str) -> DataFrame:
