@@ -13,7 +13,7 @@ from sparkfolio.operators.clean import iqr_filter, mode_values
 from sparkfolio.operators.features import bin_by_edges, standard_scale, standard_scale_fit
 from sparkfolio.operators.metrics import roc_auc
 from sparkfolio.operators.profile import describe_numeric, shape_stats
-from sparkfolio.operators.timeseries import lag_features, trailing_stats
+from sparkfolio.operators.timeseries import lag_features, spread_lags, trailing_stats
 from sparkfolio.plans.courier import charge_for
 from sparkfolio.plans.reviews import labelled
 
@@ -39,6 +39,17 @@ def test_lags_on_a_dense_grid(spark):
     assert (row["v_lag_1"], row["v_lag_2"], row["v_lag_3"]) == (0.0, 5.0, 0.0)
 
 
+def test_spread_lags_equal_lags_over_the_dense_grid(spark):
+    facts = spark.createDataFrame([("a", 0, 5.0), ("a", 1, 7.0), ("a", 4, 2.0), (None, 2, 3.0)], "e string, m int, v double")
+    found = {(r.e, r.m): tuple(r)[2:] for r in spread_lags(facts, ["e"], "m", ["v"]).collect()}
+    assert found[("a", 0)] == (5.0, None, None, None)
+    assert found[("a", 1)] == (7.0, 5.0, None, None)
+    assert found[("a", 3)] == (None, None, 7.0, 5.0)
+    assert found[("a", 4)] == (2.0, None, None, 7.0)
+    assert found[(None, 5)] == (None, None, None, 3.0)
+    assert spread_lags(facts.limit(0), ["e"], "m", ["v"]).collect() == []
+
+
 def test_trailing_stats(spark):
     df = spark.createDataFrame([(3.0, 0.0, 0.0)], "a double, b double, c double")
     r = trailing_stats(df, ["a", "b", "c"], "q", "x").first()
