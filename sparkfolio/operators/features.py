@@ -20,7 +20,14 @@ MAX_LEVELS = 10_000
 
 
 def one_hot_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
-    """Sorted non-null levels of each column (one aggregate for all columns)."""
+    """Sorted non-null levels of each column (one aggregate for all columns).
+
+    Their number is estimated first, so no column with far too many values is gathered.
+    """
+    estimate = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in cols]).first()
+    for c in cols:
+        if estimate[c] > 2 * MAX_LEVELS:
+            raise ValueError(f"{c} has more than {MAX_LEVELS} levels")
     row = df.agg(*[F.array_sort(F.collect_set(F.col(c))).alias(c) for c in cols]).first()
     levels = {c: list(row[c] or []) for c in cols}
     for c, vals in levels.items():
@@ -29,19 +36,27 @@ def one_hot_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
     return levels
 
 
-def indicator_name(col: str, level) -> str:
-    """``{col}_{level}`` with characters other than letters, digits and '_' replaced by '_'."""
-    return re.sub(r"[^0-9A-Za-z_]", "_", f"{col}_{level}")
+def indicator_names(levels: dict[str, list], drop_first: bool = True) -> dict[str, tuple[str, object]]:
+    """Name of each indicator column, with the column and level that it stands for.
+
+    A name is ``{col}_{level}`` with characters other than letters, digits and '_' replaced by '_'.
+    Where an earlier level has that name already, the next free number is added.
+    """
+    names: dict[str, tuple[str, object]] = {}
+    for c, values in levels.items():
+        for value in values[1:] if drop_first else values:
+            plain = name = re.sub(r"[^0-9A-Za-z_]", "_", f"{c}_{value}")
+            number = 2
+            while name in names:
+                name, number = f"{plain}_{number}", number + 1
+            names[name] = (c, value)
+    return names
 
 
 def one_hot(df: DataFrame, levels: dict[str, list], drop_first: bool = True) -> DataFrame:
-    """Replace each column by ``{col}_{level}`` 0/1 indicators; NULL gives all zeros."""
-    out = df
-    for c, vals in levels.items():
-        keep = vals[1:] if drop_first else vals
-        names = [indicator_name(c, v) for v in keep]
-        out = out.withColumns({n: F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)) for n, v in zip(names, keep)}).drop(c)
-    return out
+    """Replace each column by 0/1 indicators, named by :func:`indicator_names`; NULL gives all zeros."""
+    indicators = {n: F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)) for n, (c, v) in indicator_names(levels, drop_first).items()}
+    return df.select(*[c for c in df.columns if c not in levels], *[i.alias(n) for n, i in indicators.items()])
 
 
 def binary_flag(df: DataFrame, cols: Sequence[str], true_value: str = "yes") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.functions.scalar import as_number, format_fixed, format_percent, is_letters, is_number
 from sparkfolio.functions.stats import chi2_pvalue
-from sparkfolio.operators.features import binary_flag, indicator_name, one_hot, one_hot_levels
+from sparkfolio.operators.features import binary_flag, indicator_names, one_hot, one_hot_levels
 from sparkfolio.operators.metrics import pr_curve, roc_auc, roc_curve
 from sparkfolio.operators.models import assemble, cv_accuracy, gradient_boosting, logistic, random_forest, stratified_folds
 from sparkfolio.operators.profile import corr_pairs, distinct_values, value_counts
@@ -103,7 +103,7 @@ def encode_model_rows(rows: DataFrame, levels: dict | None = None) -> tuple[Data
     levels = levels or one_hot_levels(rows, CATEGORY_COLUMNS)
     encoded = one_hot(rows, levels, drop_first=True)
     encoded = binary_flag(encoded, YES_NO_COLUMNS, "yes")
-    indicator_cols = [indicator_name(c, v) for c in CATEGORY_COLUMNS for v in levels[c][1:]]
+    indicator_cols = list(indicator_names(levels))
     features = NUMERIC_COLUMNS + indicator_cols + ["insurance", "housing", "loan"]
     return encoded, features, levels
 

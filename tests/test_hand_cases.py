@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkfolio.functions.scalar import ceil_to_slab, is_number
 from sparkfolio.functions.text import clean_text
 from sparkfolio.operators.clean import iqr_filter, mode_values
-from sparkfolio.operators.features import bin_by_edges, standard_scale, standard_scale_fit
+from sparkfolio.operators.features import bin_by_edges, one_hot, one_hot_levels, standard_scale, standard_scale_fit
 from sparkfolio.operators.metrics import roc_auc
 from sparkfolio.operators.profile import describe_numeric, shape_stats
 from sparkfolio.operators.timeseries import lag_features, spread_lags, trailing_stats
@@ -50,6 +50,18 @@ def test_spread_lags_equal_lags_over_the_dense_grid(spark):
     assert spread_lags(facts.limit(0), ["e"], "m", ["v"]).collect() == []
 
 
+def test_levels_that_differ_in_signs_only_keep_their_own_indicators(spark):
+    df = spark.createDataFrame([(1, "a b"), (2, "a-b"), (3, "a.b"), (4, None)], "id int, kind string")
+    encoded = one_hot(df, one_hot_levels(df, ["kind"]), drop_first=False)
+    assert encoded.columns == ["id", "kind_a_b", "kind_a_b_2", "kind_a_b_3"]
+    assert sorted(tuple(r) for r in encoded.collect()) == [(1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 1), (4, 0, 0, 0)]
+
+
+def test_columns_with_too_many_levels_are_refused(spark):
+    with pytest.raises(ValueError, match="id has more than"):
+        one_hot_levels(spark.range(50_000), ["id"])
+
+
 def test_trailing_stats(spark):
     df = spark.createDataFrame([(3.0, 0.0, 0.0)], "a double, b double, c double")
     r = trailing_stats(df, ["a", "b", "c"], "q", "x").first()
