@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import math
 import random
 from collections import defaultdict
 
@@ -40,6 +41,19 @@ def test_far_queries_find_their_neighbours(spark):
     assert got == want
 
 
+def test_neighbours_of_other_codes_are_found_without_ranking_all_rows(spark):
+    rng = random.Random(4)
+    point = lambda name: (name, rng.gauss(0, 1), rng.gauss(0, 1), rng.gauss(0, 1), rng.choice([0, 0, 0, 1, 2, 4]), rng.randint(0, 1), rng.randint(0, 1))
+    train, queries = [point(f"t{i:03}") for i in range(400)], [point(f"q{i:03}") for i in range(60)]
+    frames = [spark.createDataFrame(rows, "key string, x double, y double, z double, a int, b int, label int") for rows in (train, queries)]
+    spec = KnnSpec(features=["x", "y", "z", "a", "b"], grid=("x", "y"), key="key", label="label", k=3, codes=["a", "b"])
+    want = {}
+    for q in queries:
+        near = sorted(train, key=lambda t: (math.dist(t[1:6], q[1:6]), t[0]))[:3]
+        want[q[0]] = int(sum(t[6] for t in near) >= 2)
+    assert {r.key: r.predicted for r in knn_predict(*frames, spec).collect()} == want
+
+
 def test_recommendations_match_a_direct_computation(spark):
     rng = random.Random(8)
     rated = {(f"u{u}", f"p{p:02}"): float(rng.randint(1, 5)) for u in range(12) for p in rng.sample(range(15), rng.randint(1, 15))}
