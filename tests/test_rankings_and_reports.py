@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import os
 import math
+import os
 import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkfolio.operators.models import KnnSpec, knn_predict
 from sparkfolio.operators.ranking import with_positions
 from sparkfolio.operators.recommend import recommend_items
-from sparkfolio.plans import courier
+from sparkfolio.operators.timeseries import key_grid
+from sparkfolio.plans import courier, ratings
 from sparkfolio.plans.reviews import sentiment_report
 from sparkfolio.sources.tables import SCHEMAS, read_table
 from sparkfolio.streaming.latest_ratings import follow_ratings
@@ -106,3 +108,11 @@ def test_overcharge_summary_counts_every_bill(spark, tables):
     assert sum(r.bills for r in rows.values()) == len(invoices)
     assert sum(r.billed_amount for r in rows.values()) == pytest.approx(invoices.billing_amount.sum())
     assert rows["overcharged"].difference >= 0 >= rows["undercharged"].difference and rows["unpriced"].difference is None
+
+
+def test_reach_of_small_groups_is_exact(spark, tmp_path):
+    """Sketches of up to a few hundred users hold them all."""
+    ratings_of = spark.range(40 * 300).selectExpr("concat('u', id) user_id", "concat('p', id % 40) product_id", "4D rating", "1500000000L ts")
+    ratings_of.unionAll(ratings_of).write.parquet(str(tmp_path / "product_ratings.parquet"))
+    got = [tuple(row) for row in ratings.product_reach_approx(spark, str(tmp_path)).drop("product_id").collect()]
+    assert got == [("2017-07", 600, 300)] * 40
