@@ -116,3 +116,11 @@ def test_reach_of_small_groups_is_exact(spark, tmp_path):
     ratings_of.unionAll(ratings_of).write.parquet(str(tmp_path / "product_ratings.parquet"))
     got = [tuple(row) for row in ratings.product_reach_approx(spark, str(tmp_path)).drop("product_id").collect()]
     assert got == [("2017-07", 600, 300)] * 40
+
+
+def test_a_large_grid_is_made_by_several_tasks(spark):
+    items = spark.range(3000).select("id").coalesce(1)
+    grid = key_grid(items, spark.range(50).toDF("shop"), "shop", "month", range(20))
+    sizes = [row[0] for row in grid.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 3000 * 50 * 20 and max(sizes) < 1_500_000
+    assert grid.distinct().count() == sum(sizes)
