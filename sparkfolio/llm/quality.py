@@ -8,6 +8,7 @@ the labelled share of poor documents becomes the threshold.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,9 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.text_blocks import shingle_sets, text_blocks, word_hashes
+from sparkfolio.operators.profile import exact_percentiles
+from sparkfolio.session import reliable_checkpoint
 
-#: At most so many labelled documents of each label, chosen by a hash of their ids, train the model.
+#: Pairs are drawn within groups of about so many documents of the more frequent label.
 LABELLED_DOCUMENTS = 10_000
+#: Where the other label is rare, its documents join several groups, so that each has about so many.
+RARER_DOCUMENTS = 100
 PAIRS_PER_DOCUMENT = 8
 THRESHOLD = 0.7
 
@@ -79,37 +84,38 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(self.strength(features) - self.threshold + shift, -40, 40)))
 
 
-def _quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
-    """The value with ``share`` of the weight below it, between neighbours in proportion."""
-    order = np.argsort(values)
-    middle = np.cumsum(weights[order]) - weights[order] / 2
-    return float(np.interp(share, (middle - middle[0]) / (middle[-1] - middle[0]), values[order]))
-
-
-def rank_pairs(features: np.ndarray, labels: np.ndarray, totals: dict[int, int], penalty: float = 1.0) -> Ranking:
-    """Fit strengths so that documents labelled 1 beat those labelled 0. With one label only, all are equally strong.
-
-    ``totals`` has the number of labelled documents by label, of which those given may be a sample.
-    """
-    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+def _apart(rows: np.ndarray, model: Ranking) -> np.ndarray:
+    """Scaled differences of the good and poor documents of one group, whose ``rows`` are labels and features."""
+    scaled = np.clip((rows[:, 1:] - model.centre) / model.scale, -6, 6)
+    good, poor = np.flatnonzero(rows[:, 0] == 1), np.flatnonzero(rows[:, 0] == 0)
     if not len(good) or not len(poor):
-        return Ranking(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), -np.inf if len(good) or not len(poor) else np.inf)
-    model = Ranking(features.mean(axis=0), features.std(axis=0) + 1e-6, np.zeros(N_FEATURES))
-    scaled = np.clip((features - model.centre) / model.scale, -6, 6)
+        return np.empty((0, N_FEATURES))
     rng = np.random.default_rng(0)
     n = PAIRS_PER_DOCUMENT * max(len(good), len(poor))
-    apart = scaled[np.resize(rng.permutation(good), n)] - scaled[rng.choice(poor, n)]
+    return scaled[np.resize(rng.permutation(good), n)] - scaled[np.resize(rng.permutation(poor), n)]
+
+
+def _slopes(batches: Iterator[pa.RecordBatch], model: Ranking) -> Iterator[pa.RecordBatch]:
+    """First and second derivatives of the pairs' log-likelihood, summed over each group."""
+    for batch in batches:
+        for group in batch.column("rows"):
+            apart = _apart(group.values.flatten().to_numpy().reshape(-1, N_FEATURES + 1), model)
+            lost = 1 / (1 + np.exp(apart @ model.weights))
+            bend = (apart * (lost * (1 - lost))[:, None]).T @ apart
+            sums = np.concatenate([apart.T @ lost, bend.ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tolist()])], names=["sums"])
+
+
+def rank_pairs(groups: DataFrame, model: Ranking, penalty: float = 1.0) -> None:
+    """Fit the weights of ``model`` so that documents labelled 1 beat those labelled 0; each step is one pass over all groups."""
     for _ in range(30):
-        lost = 1 / (1 + np.exp(apart @ model.weights))
-        slope = apart.T @ lost - penalty * model.weights
-        bend = (apart * (lost * (1 - lost))[:, None]).T @ apart + penalty * np.eye(N_FEATURES)
+        sums = np.sum([row["sums"] for row in groups.mapInArrow(partial(_slopes, model=model), "sums array<double>").collect()], axis=0)
+        slope = sums[:N_FEATURES] - penalty * model.weights
+        bend = sums[N_FEATURES:].reshape(N_FEATURES, N_FEATURES) + penalty * np.eye(N_FEATURES)
         step = np.linalg.solve(bend, slope)
         model.weights += step
         if np.abs(step).max() < 1e-6:
             break
-    weights = np.where(labels == 1, totals[1] / len(good), totals[0] / len(poor))
-    model.threshold = _quantile(model.strength(features), weights, totals[0] / (totals[0] + totals[1]))
-    return model
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +123,13 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, end, data, offsets in text_blocks(batch.column("text")):
             flat = text_features(data, offsets).ravel()
             rows = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, N_FEATURES), pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column("quality").slice(row, end - row), rows], names=["quality", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), rows], names=["doc_id", "features"])
+
+
+def _strengths(batches: Iterator[pa.RecordBatch], model: Ranking) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        features = batch.column("features").flatten().to_numpy().reshape(-1, N_FEATURES)
+        yield pa.RecordBatch.from_arrays([pa.array(model.strength(features))], names=["strength"])
 
 
 def _judge(batches: Iterator[pa.RecordBatch], model: Ranking) -> Iterator[pa.RecordBatch]:
@@ -130,17 +142,31 @@ def _judge(batches: Iterator[pa.RecordBatch], model: Ranking) -> Iterator[pa.Rec
 def learn_quality(docs: DataFrame, labels: DataFrame) -> Ranking:
     """Learn from ``labels(doc_id, quality)`` and the texts of those documents.
 
-    Only labels 0 and 1 count. Of each, at most ``LABELLED_DOCUMENTS`` are used; that bound is on
-    training alone, and the threshold follows the share of poor ones among all labels. Rows that repeat a ``doc_id`` in either table count as often as they match.
+    Only labels 0 and 1 count, and all documents with one are used. The threshold follows the share of poor
+    ones. Rows that repeat a ``doc_id`` in either table count as often as they match. With one label only,
+    all documents are equally strong.
     """
     labels = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    totals = {row["quality"]: row["count"] for row in labels.groupBy("quality").count().collect()}
-    chosen = [labels.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS) for k in (0, 1)]
-    chosen = F.broadcast(chosen[0].union(chosen[1]))  # no more than twice LABELLED_DOCUMENTS rows
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").select("text", "quality")
-    found = rows.mapInArrow(_measure, "quality int, features array<double>").toPandas()
-    features = np.stack(found["features"].to_numpy()) if len(found) else np.empty((0, N_FEATURES))
-    return rank_pairs(features, found["quality"].to_numpy(), totals)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
+    rows = reliable_checkpoint(texts.mapInArrow(_measure, f"doc_id {kind}, features array<double>").join(labels, "doc_id"))
+    numbers = [F.col("features")[k] for k in range(N_FEATURES)]
+    moments = [f(x) for f in (F.avg, F.stddev_pop) for x in numbers]
+    good, poor, *moments = rows.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0), *moments).first()
+    if not good or not poor:
+        return Ranking(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), np.inf if poor else -np.inf)
+    model = Ranking(np.array(moments[:N_FEATURES]), np.array(moments[N_FEATURES:]) + 1e-6, np.zeros(N_FEATURES))
+    n_groups = math.ceil(max(good, poor) / LABELLED_DOCUMENTS)
+    copies = min(n_groups, math.ceil(n_groups * RARER_DOCUMENTS / min(good, poor)))
+    turns = F.when(F.col("quality") == int(good < poor), copies).otherwise(1)
+    place = F.xxhash64("doc_id")
+    dealt = rows.select(F.explode(F.sequence(F.lit(1), turns)).alias("turn"), place.alias("place"), F.concat(F.array(F.col("quality").cast("double")), "features").alias("row"))
+    dealt = dealt.groupBy(F.pmod(F.col("place") % n_groups + F.col("turn"), F.lit(n_groups)).alias("group"))
+    groups = dealt.agg(F.sort_array(F.collect_list(F.struct("place", "row"))).alias("rows")).select(F.col("rows.row").alias("rows"))
+    rank_pairs(reliable_checkpoint(groups), model)
+    strengths = rows.select("features").mapInArrow(partial(_strengths, model=model), "strength double")
+    model.threshold = exact_percentiles(strengths, ["strength"], [poor / (good + poor)]).first()["value"]
+    return model
 
 
 def add_quality(docs: DataFrame, model: Ranking) -> DataFrame:

@@ -185,6 +185,19 @@ def test_quality_threshold_follows_the_share_of_all_labels(spark, monkeypatch):
     assert quality.drop_poor_documents(docs.drop("quality"), docs.select("doc_id", "quality")).count() > 450
 
 
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    """Made-up texts in many small groups: centres and threshold are those of all labelled documents."""
+    rng = random.Random(5)
+    rows = [(i, " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(rng.randint(5, 60))), int(i % 10 > 0)) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    whole = quality.learn_quality(docs.drop("quality"), docs.drop("text"))
+    monkeypatch.setattr(quality, "LABELLED_DOCUMENTS", 20)
+    model = quality.learn_quality(docs.drop("quality"), docs.drop("text"))
+    assert model.centre == pytest.approx(whole.centre) and model.scale == pytest.approx(whole.scale)
+    below = lambda score: quality.add_quality(docs, model).where(f"_quality_score < {score}").count()
+    assert below(quality.THRESHOLD - 1e-9) <= 50 <= below(quality.THRESHOLD + 1e-9)  # some are equally strong
+
+
 def test_mixing_repeats_small_sources_within_the_limit(docs, texts):
     drawn = mixing.mix_sources(docs, entropy=1.0, repeats=2.0).collect()
     times = Counter(r.doc_id for r in drawn)
