@@ -38,6 +38,8 @@ BROADCAST_ROWS = 500_000
 #: Sets whose segments a task remembers having sent, so that exact copies are sent once.
 REMEMBERED_SETS = 1 << 18
 SPLITS = 4
+#: Bits of a segment's key. Zero bytes compress well, and segments that only share a key are told apart by their texts.
+KEY_BITS = 48
 
 
 def _set_ids(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -88,7 +90,7 @@ def _segments(band: int, percent: int) -> tuple[int, int]:
 
 
 def _segment_keys(shingles: np.ndarray, begin: np.ndarray, bands: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the non-empty segments of every set, and the row each belongs to."""
+    """Keys of the non-empty segments of every set, ``KEY_BITS`` long, and the row each belongs to."""
     keys, rows = [], []
     for shift in (0, -1):
         plans = [_segments(int(b), percent) for b in bands + shift]
@@ -121,7 +123,9 @@ def _segment_keys(shingles: np.ndarray, begin: np.ndarray, bands: np.ndarray, pe
                 keys.append(mix(place * np.uint64(4096) + (bands[todo][row] + shift + 1).astype(np.uint64)))
                 rows.append(todo[row])
             todo = todo[again]
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64), np.concatenate(rows) if rows else np.empty(0, np.int64)
+    if not keys:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    return np.concatenate(keys) >> np.uint64(64 - KEY_BITS), np.concatenate(rows)
 
 
 def _send_segments(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -150,10 +154,10 @@ def _send_segments(batches: Iterator[pa.RecordBatch], width: int, percent: int)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(ids[new][rows[part]])], names=["segment", "set_id"])
 
 
-def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _spanning_links(sets: list[np.ndarray], sketches: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the graph that links sets of at least ``percent`` similarity."""
     sizes = np.array([len(s) for s in sets])
-    sketches = _same_width(_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])))
+    sketches = _same_width(sketches)
     left, links = np.arange(len(sets)), []
     while len(left):
         reached, left = [int(left[0])], left[1:]
@@ -185,12 +189,13 @@ def _with_partner(group: pa.Table, percent: int) -> pa.Table:
 
 
 def _compare(group: pa.Table, width: int, percent: int) -> pa.Table:
-    sets = []
+    sets, sketches = [], []
     for _, _, data, offsets in text_blocks(group.column("text")):
         shingles, begin = shingle_sets(data, offsets, width)
         sets += [shingles[begin[i] : begin[i + 1]] for i in range(len(offsets) - 1)]
+        sketches += _sketches(shingles, begin)  # block by block, as this takes several times the memory of the sets
     ids = group.column("doc_id").to_numpy()
-    links = _spanning_links(sets, percent)
+    links = _spanning_links(sets, sketches, percent)
     return pa.table({"u": pa.array([ids[i] for i, _ in links], pa.int64()), "v": pa.array([ids[j] for _, j in links], pa.int64())})
 
 
