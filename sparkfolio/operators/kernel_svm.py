@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from sparkfolio.session import reliable_checkpoint
 
-ROWS_PER_PARTITION = 20_000  # each partition sends one set of equations
+ROWS_PER_PARTITION = 20_000  # at least, as each partition sends one set of equations in every pass
+PARTITIONS_PER_CORE = 2  # at most, so that what a pass sends doesn't grow with the rows
 NEAREST = 1e-3  # least distance from the hinge's corner that a parabola is made for
 
 
@@ -39,6 +40,11 @@ def fourier_map(n_features: int, width: float, size: int = 256, seed: int = 7) -
     return lambda rows: np.sqrt(2 / size) * np.cos(rows @ directions + shifts)
 
 
+def partition_count(rows: int, cores: int) -> int:
+    """How many tasks sum up the normal equations of ``rows`` rows."""
+    return min(rows // ROWS_PER_PARTITION + 1, PARTITIONS_PER_CORE * cores)
+
+
 def _pass(rows: DataFrame, expand: Callable, weights: np.ndarray, folds: int) -> np.ndarray:
     """For each setting: normal matrix, right side, hinge loss of its training rows, and rows of its own fold judged right."""
     settings, size = weights.shape
@@ -79,7 +85,7 @@ def search_support_vectors(
     values = F.array(*[F.col(f).cast("double") for f in features])
     rows = reliable_checkpoint(train.select(values.alias("values"), (F.col(label) * 2.0 - 1).alias("sign"), F.col("fold").cast("int")))
     sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
-    rows = rows.coalesce(sum(sizes.values()) // ROWS_PER_PARTITION + 1)
+    rows = rows.coalesce(partition_count(sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism))
     kernels = {"linear": (lambda block: block, len(features))}
     radial = fourier_map(len(features), kernel_width(train, features))
     kernels["rbf"] = (radial, radial(np.zeros((1, len(features)))).shape[1])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfolio.operators.kernel_svm import search_support_vectors
+from sparkfolio.operators.kernel_svm import partition_count, search_support_vectors
 from sparkfolio.operators.recommend import svd_item_factors
 from sparkfolio.operators.sampling import sample_rows
 from sparkfolio.plans import loan
@@ -62,3 +62,7 @@ def test_loan_search_reports_every_setting_and_one_best(spark, root):
     best = [r for r in rows if r.best]
     assert len(best) == 1 and best[0].cv_accuracy == max(r.cv_accuracy for r in rows)
     assert all(0.5 < r.cv_accuracy <= 1 for r in rows)
+
+
+def test_sums_sent_do_not_grow_with_the_rows():
+    assert [partition_count(rows, 8) for rows in (0, 10_000, 100_000, 10**6, 10**8)] == [1, 1, 6, 16, 16]
