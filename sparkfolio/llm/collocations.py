@@ -6,13 +6,16 @@ Most phrases of a large corpus are rare, so exact counts are only made for those
    its sums into a Misra-Gries summary: with more counters than the partition's occurrences divided
    by the least count, no phrase that reaches that count can be lost.
 2. The surviving hashes become a filter of fixed size. A second pass over the texts counts the
-   phrases that pass it exactly, by their words.
+   phrases that pass it exactly, by their words. Every task meets most of them, so it sends them as
+   sorted, compressed lists instead of one row each.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -144,9 +147,9 @@ def _survivors(table: pa.Table, least: int, rest: int, slice_bits: int) -> pa.Ta
     return pa.table({"part": pa.array([table["part"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
-def _count(batches: Iterator[pa.RecordBatch], longest: int, passing: Broadcast, power: int) -> Iterator[pa.RecordBatch]:
-    """Exact counts of the phrases that pass the filter, and all words of each language under a null phrase."""
-    filter_, tables, held = passing.value, [], 0
+def _count(batches: Iterator[pa.RecordBatch], longest: int, passing: Broadcast, power: int, part_bits: int) -> Iterator[pa.RecordBatch]:
+    """Exact counts of the phrases that pass the filter as lists by language and partition; partition -1 counts all words of a language."""
+    filter_, tables, held, spoken_words = passing.value, [], 0, Counter()
 
     def merged() -> pa.Table:
         table = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
@@ -167,20 +170,56 @@ def _count(batches: Iterator[pa.RecordBatch], longest: int, passing: Broadcast,
                     seen = phrases.value_counts()
                     held += len(seen)
                     tables.append(pa.table({"lang": pa.repeat(name, len(seen)), "phrase": seen.field("values"), "n": seen.field("counts")}))
-            spread = np.bincount(spoken, minlength=len(names))
-            tables.append(pa.table({"lang": pa.array(names, pa.string()), "phrase": pa.nulls(len(names), pa.large_string()), "n": pa.array(spread, pa.int64())}))
+            spoken_words.update(dict(zip(names, np.bincount(spoken, minlength=len(names)).tolist())))
             if held > 2 * COUNTED_AT_ONCE:
                 tables.append(merged())
                 held = len(tables[0])
                 if held > COUNTED_AT_ONCE:
-                    yield from _batches(tables.pop())
+                    yield _lists(tables.pop(), part_bits)
                     held = 0
     if tables:
-        yield from _batches(merged())
-
-
-def _batches(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    return iter(table.cast(pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])).to_batches(max_chunksize=50_000))
+        yield _lists(merged(), part_bits)
+    yield _list_rows([(name, -1, b"", np.array([n])) for name, n in spoken_words.items()])
+
+
+def _lists(counted: pa.Table, part_bits: int) -> pa.RecordBatch:
+    """``counted(lang, phrase, n)`` as one row for each language and partition; a phrase's words decide its partition."""
+    rows = []
+    for name in counted["lang"].unique().to_pylist():
+        own = counted.filter(pc.equal(counted["lang"], name)).sort_by("phrase")
+        lines = pc.binary_join_element_wise(own["phrase"], *pa.array(["", "\n"], pa.large_string())).combine_chunks()
+        data, ends = _text_buffers(lines)
+        hashes, bounds = word_hashes(data, ends)
+        part = (np.add.reduceat(hashes, bounds[:-1]) >> np.uint64(64 - part_bits)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        data, ends = _text_buffers(lines.take(pa.array(order)))
+        counts, cuts = own["n"].to_numpy()[order], np.searchsorted(part[order], np.arange((1 << part_bits) + 1))
+        rows += [(name, p, data[ends[a] : ends[b] - 1].tobytes(), counts[a:b]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    return _list_rows(rows)
+
+
+def _text_buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each begins, with the end of the last."""
+    _, ends, data = texts.buffers()
+    return np.frombuffer(data, dtype=np.uint8), np.frombuffer(ends, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+
+
+def _list_rows(rows: list[tuple[str, int, bytes, np.ndarray]]) -> pa.RecordBatch:
+    lang, part, phrases, counts = zip(*rows) if rows else ([], [], [], [])
+    packed = [pa.array([zlib.compress(p, 3) for p in phrases], pa.binary()), pa.array([_write_numbers(np.cumsum(c)) for c in counts], pa.binary())]
+    return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(part, pa.int32()), *packed], names=["lang", "part", "phrases", "counts"])
+
+
+def _frequent(lists: pa.Table, least: int) -> pa.Table:
+    """Phrases of one language and partition that all lists together count ``least`` times, or its words under a null phrase."""
+    text = b"\n".join(map(zlib.decompress, lists["phrases"].to_pylist()))
+    phrases = pc.split_pattern(pa.array([text], pa.large_binary()).cast(pa.large_string()), "\n").flatten()
+    counts = np.concatenate([np.diff(_read_numbers(c), prepend=0) for c in lists["counts"].to_pylist()])
+    total = pa.table({"phrase": phrases, "n": counts}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+    words = lists["part"][0].as_py() < 0
+    total = total if words else total.filter(pc.greater_equal(total["n_sum"], least))
+    phrase = pa.nulls(len(total), pa.string()) if words else total["phrase"].cast(pa.string())
+    return pa.table({"lang": pa.repeat(lists["lang"][0], len(total)), "phrase": phrase, "n": total["n_sum"]})
 
 
 def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFrame:
@@ -206,8 +245,13 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> Data
     for part, raw in slices.collect():
         filter_[part * width : (part + 1) * width] = np.frombuffer(raw, dtype=np.uint8)
     passing = spark.sparkContext.broadcast(filter_)
-    counted = docs.mapInArrow(partial(_count, longest=longest, passing=passing, power=power), "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
+    counting = partial(_count, longest=longest, passing=passing, power=power, part_bits=max(3, part_bits - 3))
+    lists = docs.mapInArrow(counting, "lang string, part int, phrases binary, counts binary")
+
+    def frequent(table: pa.Table) -> pa.Table:
+        return _frequent(table, least)
+
+    return lists.groupBy("lang", "part").applyInArrow(frequent, "lang string, phrase string, n long")
 
 
 def find_collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int = 2000) -> DataFrame:

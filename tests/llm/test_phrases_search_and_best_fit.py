@@ -8,8 +8,11 @@ import random
 import re
 from bisect import bisect_left, insort
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -68,6 +71,24 @@ def test_summaries_keep_every_frequent_key():
         assert {k for k, n in total.items() if n >= 10} <= kept and len(kept) < 2000
 
 
+def test_a_task_sends_its_phrases_in_few_rows():
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(3000)) for _ in range(400)) for _ in range(50)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "fr"] * 25, "text": texts})
+    every = SimpleNamespace(value=np.full(1 << 7, 255, dtype=np.uint8))
+    lists = pa.Table.from_batches(list(collocations._count(iter([batch]), longest=2, passing=every, power=10, part_bits=3)))
+    assert len(lists) <= 2 * (8 + 1)
+    found = {}
+    for lang, part in set(zip(lists["lang"].to_pylist(), lists["part"].to_pylist())):
+        own = lists.filter(pc.and_(pc.equal(lists["lang"], lang), pc.equal(lists["part"], part)))
+        found |= {(r["lang"], r["phrase"]): r["n"] for r in collocations._frequent(pa.concat_tables([own, own]), 4).to_pylist()}
+    want = Counter()
+    for k, text in enumerate(texts):
+        words, lang = text.split(), ("en", "fr")[k % 2]
+        want.update([(lang, w) for w in words] + [(lang, " ".join(pair)) for pair in zip(words, words[1:])] + [(lang, None)] * len(words))
+    assert found == {key: 2 * n for key, n in want.items() if n >= 2}
+
+
 def test_search_ranks_documents(spark, docs, texts):
     items = [(1, "New york, NEW york!"), (2, "été 日本 s1"), (3, None), (4, "absent"), (5, ""), (1, "New york, NEW york!")]
     terms = lambda text: Counter(re.findall("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", (text or "").translate(CAPITALS)))
