@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.text import counts_long, fit_vocabulary, tfidf_long
 from sparkfolio.plans import reviews
+from sparkfolio.streaming.scoring import score_stream
 
 DOCS = [(1, ["a", "b", "a"]), (2, ["b", "c"]), (3, []), (4, ["a"]), (5, ["d"])]
 
@@ -38,3 +42,12 @@ def test_reviews_of_one_file_are_dealt_to_many_tasks(spark, tmp_path, monkeypatc
     fit = reviews.fit_sentiment(spark, str(tmp_path))
     sizes = [r["count"] for r in fit.features.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == fit.n_train == 990 and max(sizes) < 150
+
+
+def test_waiting_files_are_scored_side_by_side(spark, tmp_path):
+    spark.range(40).select("id", F.lit("text").alias("reviews")).withColumnRenamed("id", "review_id").repartition(5).write.parquet(f"{tmp_path}/in")
+    halves = SQLTransformer(statement="SELECT *, 0.25D AS no, 0.75D AS yes FROM __THIS__")
+    model = PipelineModel([halves, VectorAssembler(inputCols=["no", "yes"], outputCol="probability")])
+    score_stream(spark, model, f"{tmp_path}/in", "review_id long, reviews string", f"{tmp_path}/out", f"{tmp_path}/progress")
+    assert [name for name in os.listdir(f"{tmp_path}/progress/commits") if name.isdigit()] == ["0"]
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect()} == {(i, "Positive", 0.75) for i in range(40)}
