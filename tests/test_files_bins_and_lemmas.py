@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import base64
+import glob
 import os
 import tempfile
 
 import pytest
 from pyspark.errors import NumberFormatException
+from pyspark.sql import DataFrameReader
 from pyspark.sql.types import LongType
 
 from sparkfolio.operators.profile import equal_width_histogram
 from sparkfolio.operators.text import noun_lemma_table
 from sparkfolio.sources.csv import read_headed_csv
+from sparkfolio.sources.images import read_image_folder
 from sparkfolio.sources.workbooks import typed_cell
 
 
@@ -50,3 +54,19 @@ def test_whole_numbers_in_spreadsheet_notation(spark):
     for wrong in ("1.5", "heavy"):
         with pytest.raises(NumberFormatException):
             spark.createDataFrame([(wrong,)], "n string").select(typed_cell("n", LongType())).collect()
+
+
+#: One white pixel.
+PIXEL = base64.b64decode("iVBORw0KGgoAAAANSUhEUgAAAAEAAAABCAIAAACQd1PeAAAADElEQVR4nGP4//8/AAX+Av4N70a4AAAAAElFTkSuQmCC")
+
+
+def test_images_are_listed_by_class_folder(spark, tmp_path, monkeypatch):
+    loaded, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda self, path: loaded.append(path) or load(self, path))
+    for name in ("b c/1.png", "b c/2.png", "a/3.png", "beside.png"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(PIXEL)
+    (tmp_path / "a/broken.png").write_bytes(b"no image")
+    images = read_image_folder(spark, str(tmp_path))
+    assert sorted((os.path.basename(r.path), r.label, bytes(r.data)) for r in images.collect()) == [(f"{i}.png", label, b"\xff" * 3) for i, label in ((1, 1), (2, 1), (3, 0))]
+    assert len(glob.glob(loaded[0])) == 3  # two folders and the file beside them, not each image
